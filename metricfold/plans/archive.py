@@ -173,3 +173,161 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         "hour_ms", window_start_ms(F.col("timestamp"), 3600))
     q = sketches.value_quantiles(pts, ["metric", "tag_entries", "hour_ms"])
     return flatten(q)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the archive jobs, used by the tests as an
+# independent statement of each result over the ``point_archive`` view.
+
+# Canonical tag text in DuckDB: null-valued tags dropped, keys sorted.
+TAGS_JSON_SQL = ("CASE WHEN tags IS NULL THEN NULL ELSE to_json(map_from_entries(list_sort("
+                 "list_filter(map_entries(tags), lambda e: e.value IS NOT NULL))))::VARCHAR END")
+VALID_TIME_SQL = "timestamp BETWEEN 0 AND 253402300799"
+
+
+def window_stats_sql(size_s: int) -> str:
+    """Six statistics per series and ``size_s``-second window."""
+    return f"""
+WITH p AS (
+  SELECT metric, {TAGS_JSON_SQL} AS tags_json, timestamp, value, seq
+  FROM point_archive WHERE {VALID_TIME_SQL})
+SELECT metric, tags_json, (timestamp // {size_s}) * {size_s} * 1000 AS start_ms,
+       (timestamp // {size_s}) * {size_s} * 1000 + {size_s * 1000} AS end_ms,
+       count(*) AS count, sum(value) AS sum, max(value) AS max, min(value) AS min,
+       arg_max(value, seq) AS last, sum(value) / count(*) AS avg
+FROM p GROUP BY ALL"""
+
+
+LITERAL_WINDOW_STATS_SQL = f"""
+WITH p AS (
+  SELECT metric, {TAGS_JSON_SQL} AS tags_json, timestamp, value, seq
+  FROM point_archive WHERE {VALID_TIME_SQL})
+SELECT metric, tags_json, (timestamp // 10) * 10000 AS start_ms,
+       (timestamp // 10) * 10000 + 10000 AS end_ms,
+       count(*) AS count, sum(value) AS sum,
+       greatest(0.0, coalesce(max(value) FILTER (WHERE NOT isnan(value)), 0.0)) AS max,
+       arg_max(value, seq) AS min, arg_max(value, seq) AS last, sum(value) / count(*) AS avg,
+       0.0 AS point_value, (timestamp // 10) * 10 AS point_timestamp
+FROM p GROUP BY metric, tags_json, timestamp // 10"""
+
+LITERAL_INTENDED_DIFF_SQL = f"""
+WITH p AS (
+  SELECT metric, {TAGS_JSON_SQL} AS tags_json, timestamp, value, seq
+  FROM point_archive WHERE {VALID_TIME_SQL}),
+w AS (
+  SELECT metric, tags_json, (timestamp // 10) * 10000 AS start_ms,
+         max(value) AS i_max, min(value) AS i_min,
+         greatest(0.0, coalesce(max(value) FILTER (WHERE NOT isnan(value)), 0.0)) AS l_max,
+         arg_max(value, seq) AS l_min
+  FROM p GROUP BY ALL),
+l AS (
+  SELECT metric, tags_json, start_ms, 'max' AS stat, i_max AS intended, l_max AS literal FROM w
+  UNION ALL
+  SELECT metric, tags_json, start_ms, 'min', i_min, l_min FROM w)
+SELECT * FROM l
+WHERE NOT ((isnan(intended) AND isnan(literal)) OR intended = literal)"""
+
+SERIES_TOTALS_SQL = f"""
+WITH p AS (
+  SELECT metric, {TAGS_JSON_SQL} AS tags_json, timestamp, value, seq
+  FROM point_archive WHERE {VALID_TIME_SQL})
+SELECT metric, tags_json, count(*) AS count, sum(value) AS sum, max(value) AS max,
+       min(value) AS min, arg_max(value, seq) AS last, sum(value) / count(*) AS avg,
+       min(timestamp) AS first_ts, max(timestamp) AS last_ts
+FROM p GROUP BY ALL"""
+
+RUNNING_WINDOW_STATS_SQL = f"""
+WITH p AS (
+  SELECT seq, metric, {TAGS_JSON_SQL} AS tags_json, (timestamp // 10) * 10000 AS start_ms, value
+  FROM point_archive WHERE {VALID_TIME_SQL})
+SELECT seq, metric, tags_json, start_ms, start_ms + 10000 AS end_ms,
+       count(*) OVER w AS count, sum(value) OVER w AS sum, max(value) OVER w AS max,
+       min(value) OVER w AS min, value AS last,
+       (sum(value) OVER w) / (count(*) OVER w) AS avg
+FROM p
+WINDOW w AS (PARTITION BY metric, tags_json, start_ms ORDER BY seq
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+VALID_TIME_POINTS_SQL = f"SELECT seq, metric, tags, timestamp, value FROM point_archive WHERE {VALID_TIME_SQL}"
+
+EVENT_TIME_SQL = f"""
+SELECT DISTINCT seq, timestamp, timestamp * 1000 AS event_ms,
+       CASE WHEN {VALID_TIME_SQL} THEN make_timestamp(timestamp * 1000000) END AS event_time
+FROM point_archive"""
+
+SERIES_CATALOG_SQL = f"""
+SELECT metric, {TAGS_JSON_SQL} AS tags_json, count(*) AS rows, count(DISTINCT seq) AS points,
+       min(timestamp) FILTER (WHERE {VALID_TIME_SQL}) AS first_ts,
+       max(timestamp) FILTER (WHERE {VALID_TIME_SQL}) AS last_ts,
+       count(*) FILTER (WHERE NOT ({VALID_TIME_SQL})) AS bad_time_rows
+FROM point_archive GROUP BY ALL"""
+
+HOT_SERIES_SQL = f"""
+WITH c AS (
+  SELECT metric, {TAGS_JSON_SQL} AS tags_json, count(*) AS points FROM point_archive GROUP BY ALL),
+r AS (
+  SELECT row_number() OVER (ORDER BY points DESC, metric ASC NULLS FIRST,
+                                     tags_json ASC NULLS FIRST)::INTEGER AS rank,
+         metric, tags_json, points, points / (SELECT count(*) FROM point_archive) AS share
+  FROM c)
+SELECT * FROM r WHERE rank <= 10"""
+
+STALE_SERIES_SQL = f"""
+WITH l AS (
+  SELECT metric, {TAGS_JSON_SQL} AS tags_json, max(timestamp) AS last_ts
+  FROM point_archive WHERE timestamp > 0 AND timestamp <= {REPORT_TO_S} GROUP BY ALL)
+SELECT metric, tags_json, last_ts, {REPORT_TO_S} - last_ts AS silent_s
+FROM l WHERE last_ts < {REPORT_TO_S - 600}"""
+
+WINDOW_COMPLETENESS_SQL = f"""
+WITH p AS (
+  SELECT metric, {TAGS_JSON_SQL} AS tags_json, timestamp // 10 AS w
+  FROM point_archive WHERE timestamp >= {REPORT_FROM_S} AND timestamp < {REPORT_TO_S})
+SELECT metric, tags_json, count(DISTINCT w) AS windows,
+       {(REPORT_TO_S - REPORT_FROM_S) // 10} AS expected,
+       count(DISTINCT w) / {(REPORT_TO_S - REPORT_FROM_S) // 10} AS coverage, count(*) AS points
+FROM p GROUP BY ALL"""
+
+MISSING_WINDOWS_SQL = f"""
+WITH w AS (
+  SELECT DISTINCT metric, {TAGS_JSON_SQL} AS tags_json, (timestamp // 10) * 10000 AS start_ms
+  FROM point_archive WHERE timestamp >= {REPORT_FROM_S} AND timestamp < {REPORT_TO_S}),
+g AS (
+  SELECT metric, tags_json, start_ms,
+         lag(start_ms) OVER (PARTITION BY metric, tags_json ORDER BY start_ms) AS prev_ms
+  FROM w)
+SELECT metric, tags_json, unnest(generate_series(prev_ms + 10000, start_ms - 10000, 10000)) AS start_ms,
+       (start_ms - prev_ms) // 10000 - 1 AS gap_windows
+FROM g WHERE start_ms - prev_ms > 10000"""
+
+STATE_SIZE_SQL = f"""
+WITH w AS (
+  SELECT DISTINCT metric, {TAGS_JSON_SQL} AS tags_json, (timestamp // 10) * 10 + 10 AS end_s
+  FROM point_archive WHERE timestamp >= {REPORT_FROM_S} AND timestamp < {REPORT_TO_S}),
+t AS (SELECT {REPORT_FROM_S} + 3600 * k AS at_s
+      FROM range(0, {(REPORT_TO_S - REPORT_FROM_S) // 3600 + 1}) r(k))
+SELECT at_s, count(w.end_s) AS windows,
+       count(DISTINCT CASE WHEN w.end_s IS NOT NULL THEN coalesce(w.metric, '<null>') || '|'
+             || coalesce(w.tags_json, '<null>') END) AS series
+FROM t LEFT JOIN w ON w.end_s > t.at_s - 5000 AND w.end_s <= t.at_s
+GROUP BY at_s"""
+
+LATE_POINTS_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT seq, metric, {TAGS_JSON_SQL} AS tags_json, timestamp
+  FROM point_archive WHERE {VALID_TIME_SQL}),
+m AS (
+  SELECT *, max(timestamp) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+         AS max_seen
+  FROM d)
+SELECT seq, metric, tags_json, timestamp, max_seen, max_seen - timestamp AS lateness_s
+FROM m WHERE (timestamp // 10) * 10 + 10 <= max_seen - 5000"""
+
+TAG_KEY_INVENTORY_SQL = f"""
+WITH p AS (
+  SELECT seq, metric, {TAGS_JSON_SQL} AS tags_json, unnest(map_entries(tags)) AS e
+  FROM point_archive WHERE tags IS NOT NULL)
+SELECT metric, e.key AS tag_key,
+       count(DISTINCT coalesce(tags_json, '')) AS series,
+       count(DISTINCT e.value) AS distinct_values, count(DISTINCT seq) AS points
+FROM p WHERE e.value IS NOT NULL GROUP BY ALL"""
