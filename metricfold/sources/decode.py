@@ -35,59 +35,65 @@ from metricfold.schemas import MAX_EPOCH_SECONDS, PAYLOAD_FIELDS
 
 REASONS = ("null_payload", "malformed", "unknown_field", "bad_type", "bad_time")
 
-_NUMERIC = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(.*\))$"
+_NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-def _kind(v: Column) -> Column:
-    """Variant type name of a field: STRING, BIGINT, DECIMAL(p,s), VOID, OBJECT<...>..."""
-    return F.schema_of_variant(v)
-
-
-def _scalar_number_ok(v: Column, kind: Column) -> Column:
-    """Absent, JSON null, a number, or a string that casts to a double."""
-    return (v.isNull() | (kind == "VOID") | kind.rlike(_NUMERIC)
-            | ((kind == "STRING") & F.try_variant_get(v, "$", "double").isNotNull()))
+def _is_number(kind: Column) -> Column:
+    return kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL")
 
 
 def _is_container(kind: Column) -> Column:
     return kind.startswith("OBJECT") | kind.startswith("ARRAY")
 
 
+def _number_ok(v: Column, kind: Column) -> Column:
+    """Absent, JSON null, a number, or a string that casts to a double."""
+    return (v.isNull() | (kind == "VOID") | _is_number(kind)
+            | ((kind == "STRING") & F.try_variant_get(v, "$", "double").isNotNull()))
+
+
 def decode_payloads(records: DataFrame, payload_col: str = "value") -> DataFrame:
     """Add ``reason, metric, tag_entries, timestamp, value`` to raw records.
 
     The payload column is renamed ``payload``; every other input column is
-    kept.  Decoded columns are null for rejected records.
+    kept.  Decoded columns are null for rejected records.  Each payload is
+    parsed once and each field's type is looked up once; the intermediate
+    columns keep Catalyst from repeating that work per reference.
     """
     records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    keep = [c if c != payload_col else "payload" for c in records.columns]
     df = records.withColumnRenamed(payload_col, "payload")
     text = F.col("payload").cast("string")
-    parsed = F.try_parse_json(text)
-    fields = F.try_variant_get(parsed, "$", "map<string,variant>")
-    df = df.withColumn("_v", parsed).withColumn("_m", fields)
-
+    df = df.withColumn("_v", F.try_parse_json(text)).withColumn("_utf8", F.is_valid_utf8(text))
+    df = df.withColumn("_m", F.try_variant_get(F.col("_v"), "$", "map<string,variant>"))
     m = F.col("_m")
-    fv, ft, fm, fg = m["value"], m["timestamp"], m["metric"], m["tags"]
-    kv, kt, km, kg = _kind(fv), _kind(ft), _kind(fm), _kind(fg)
-    tag_map = F.try_variant_get(fg, "$", "map<string,variant>")
-
-    unknown = F.size(F.array_except(F.map_keys(m), F.array(*[F.lit(f) for f in PAYLOAD_FIELDS]))) > 0
-    bad_tags = fg.isNotNull() & (kg != "VOID") & (
+    df = df.select("*", *[m[f].alias(f"_f_{f}") for f in ("value", "timestamp", "metric", "tags")],
+                   (F.size(F.array_except(F.map_keys(m), F.array(*[F.lit(f) for f in PAYLOAD_FIELDS])))
+                    > 0).alias("_unknown"))
+    df = df.select("*", *[F.schema_of_variant(F.col(f"_f_{f}")).alias(f"_k_{f}")
+                          for f in ("value", "timestamp", "metric", "tags")],
+                   F.try_variant_get(F.col("_f_tags"), "$", "map<string,variant>").alias("_tm"),
+                   F.try_variant_get(F.col("_f_timestamp"), "$", "decimal(38,24)").alias("_ts"))
+    fv, ft, fm, fg = (F.col(f"_f_{f}") for f in ("value", "timestamp", "metric", "tags"))
+    kv, kt, km, kg = (F.col(f"_k_{f}") for f in ("value", "timestamp", "metric", "tags"))
+    tag_map, ts_dec = F.col("_tm"), F.col("_ts")
+
+    tags_absent = fg.isNull() | (kg == "VOID")
+    bad_tags = ~tags_absent & (
         ~kg.startswith("OBJECT")
         | F.exists(F.map_values(tag_map), lambda x: _is_container(F.schema_of_variant(x))))
-    bad_type = (~_scalar_number_ok(fv, kv) | ~_scalar_number_ok(ft, kt)
-                | (fm.isNotNull() & _is_container(km)) | bad_tags)
+    bad_type = (~_number_ok(fv, kv) | ~_number_ok(ft, kt) | (fm.isNotNull() & _is_container(km))
+                | bad_tags)
 
     ts_missing = ft.isNull() | (kt == "VOID")
-    ts_dec = F.try_variant_get(ft, "$", "decimal(38,24)")
     timestamp = F.when(ts_missing, F.lit(0).cast("bigint")).otherwise(ts_dec.cast("bigint"))
     bad_time = (~ts_missing & ts_dec.isNull()) | (timestamp < 0) | (timestamp > MAX_EPOCH_SECONDS)
 
     reason = (F.when(F.col("payload").isNull(), "null_payload")
-              .when(~F.is_valid_utf8(text) | F.col("_v").isNull(), "malformed")
+              .when(~F.col("_utf8") | F.col("_v").isNull(), "malformed")
               .when(F.is_variant_null(F.col("_v")), "null_payload")
               .when(m.isNull(), "malformed")
-              .when(unknown, "unknown_field")
+              .when(F.col("_unknown"), "unknown_field")
               .when(bad_type, "bad_type")
               .when(bad_time, "bad_time"))
 
@@ -96,17 +102,15 @@ def decode_payloads(records: DataFrame, payload_col: str = "value") -> DataFrame
         .otherwise(F.try_variant_get(fm, "$", "string"))
     kept_tags = F.map_filter(tag_map, lambda k, x: ~F.is_variant_null(x))
     text_tags = F.transform_values(kept_tags, lambda k, x: F.try_variant_get(x, "$", "string"))
-    entries = F.when(fg.isNull() | (kg == "VOID"), F.lit(None)) \
-        .otherwise(F.sort_array(F.map_entries(text_tags)))
+    entries = F.when(tags_absent, F.lit(None)).otherwise(F.sort_array(F.map_entries(text_tags)))
 
     df = df.withColumn("reason", reason)
     ok = F.col("reason").isNull()
-    out = df.select(*[c for c in df.columns if c not in ("_v", "_m", "reason")], "reason",
-                    F.when(ok, metric).alias("metric"),
-                    F.when(ok, entries).alias("tag_entries"),
-                    F.when(ok, timestamp).alias("timestamp"),
-                    F.when(ok, value).alias("value"))
-    return out
+    return df.select(*keep, "reason",
+                     F.when(ok, metric).alias("metric"),
+                     F.when(ok, entries).alias("tag_entries"),
+                     F.when(ok, timestamp).alias("timestamp"),
+                     F.when(ok, value).alias("value"))
 
 
 def distinct_records(records: DataFrame, id_cols=("partition", "offset")) -> DataFrame:
