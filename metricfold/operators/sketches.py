@@ -15,11 +15,12 @@ from metricfold.functions.series import tags_json
 def series_cardinality(points: DataFrame, group_cols: list, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct series per group.
 
-    The struct wrapper keeps series with absent tags, which a plain
-    ``approx_count_distinct`` of a null column would skip.
+    The hashed struct carries a null flag: a plain ``approx_count_distinct``
+    would skip absent tags, and a null and an empty tag list hash alike.
     """
+    ident = F.struct(F.col("tag_entries").isNull().alias("absent"), F.col("tag_entries"))
     return points.groupBy(*group_cols).agg(
-        F.approx_count_distinct(F.struct("tag_entries"), rsd).cast("double").alias("series_est"))
+        F.approx_count_distinct(ident, rsd).cast("double").alias("series_est"))
 
 
 def value_quantiles(points: DataFrame, group_cols: list, quantiles=(0.5, 0.9, 0.99),

@@ -183,6 +183,8 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 TAGS_JSON_SQL = ("CASE WHEN tags IS NULL THEN NULL ELSE to_json(map_from_entries(list_sort("
                  "list_filter(map_entries(tags), lambda e: e.value IS NOT NULL))))::VARCHAR END")
 VALID_TIME_SQL = "timestamp BETWEEN 0 AND 253402300799"
+# NaN test by text: DuckDB's isnan() can be folded away by pushed filters.
+NOT_NAN_SQL = "value::VARCHAR NOT IN ('nan', '-nan')"
 
 
 def window_stats_sql(size_s: int) -> str:
@@ -205,7 +207,7 @@ WITH p AS (
 SELECT metric, tags_json, (timestamp // 10) * 10000 AS start_ms,
        (timestamp // 10) * 10000 + 10000 AS end_ms,
        count(*) AS count, sum(value) AS sum,
-       greatest(0.0, coalesce(max(value) FILTER (WHERE NOT isnan(value)), 0.0)) AS max,
+       greatest(0.0, coalesce(max(value) FILTER (WHERE {NOT_NAN_SQL}), 0.0)) AS max,
        arg_max(value, seq) AS min, arg_max(value, seq) AS last, sum(value) / count(*) AS avg,
        0.0 AS point_value, (timestamp // 10) * 10 AS point_timestamp
 FROM p GROUP BY metric, tags_json, timestamp // 10"""
@@ -217,7 +219,7 @@ WITH p AS (
 w AS (
   SELECT metric, tags_json, (timestamp // 10) * 10000 AS start_ms,
          max(value) AS i_max, min(value) AS i_min,
-         greatest(0.0, coalesce(max(value) FILTER (WHERE NOT isnan(value)), 0.0)) AS l_max,
+         greatest(0.0, coalesce(max(value) FILTER (WHERE {NOT_NAN_SQL}), 0.0)) AS l_max,
          arg_max(value, seq) AS l_min
   FROM p GROUP BY ALL),
 l AS (
@@ -225,7 +227,8 @@ l AS (
   UNION ALL
   SELECT metric, tags_json, start_ms, 'min', i_min, l_min FROM w)
 SELECT * FROM l
-WHERE NOT ((isnan(intended) AND isnan(literal)) OR intended = literal)"""
+WHERE NOT ((intended::VARCHAR IN ('nan', '-nan') AND literal::VARCHAR IN ('nan', '-nan'))
+           OR intended = literal)"""
 
 SERIES_TOTALS_SQL = f"""
 WITH p AS (
