@@ -75,3 +75,86 @@ def backfill_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_store.write_version(merged, table_dir)
     out = spark.read.parquet(path)
     return out.select(*ops._flat(out), "start_ms", "end_ms", *STATS_FIELDS, "origin")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the ``rollup_records`` view.
+
+_KEY_TYPE = ('{"metric":"VARCHAR","tags":"MAP(VARCHAR, VARCHAR)",'
+             '"window":{"endMs":"BIGINT","startMs":"BIGINT"}}')
+_STATS_TYPE = ('{"count":"BIGINT","sum":"DOUBLE","max":"DOUBLE","min":"DOUBLE",'
+               '"last":"DOUBLE","avg":"DOUBLE"}')
+_POINT_TYPE = '{"value":"DOUBLE","timestamp":"BIGINT"}'
+_TAGS_SQL = ("CASE WHEN k.tags IS NULL THEN NULL ELSE to_json(map_from_entries(list_sort("
+             "list_filter(map_entries(k.tags), lambda e: e.value IS NOT NULL))))::VARCHAR END")
+
+# Stats-topic records with parsed key and statistics, one per distinct record.
+_STATS_CTE = f"""
+s AS (
+  SELECT DISTINCT partition, "offset", broker_time, value AS raw_value,
+         k.metric AS metric, {_TAGS_SQL} AS tags_json, k.window.startMs AS start_ms,
+         k.window.endMs AS end_ms, v.*
+  FROM (SELECT *, from_json(decode(key), '{_KEY_TYPE}') AS k,
+               from_json(decode(value), '{_STATS_TYPE}') AS v
+        FROM rollup_records WHERE topic = 'rollup-stats'))"""
+
+LATEST_STATS_SQL = f"""
+WITH {_STATS_CTE}
+SELECT metric, tags_json, start_ms, l.end_ms, l.count, l.sum, l.max, l.min, l.last, l.avg
+FROM (SELECT metric, tags_json, start_ms,
+             arg_max({{'end_ms': end_ms, 'count': count, 'sum': sum, 'max': max, 'min': min,
+                       'last': last, 'avg': avg}}, "offset") AS l
+      FROM s GROUP BY metric, tags_json, start_ms)"""
+
+HOURLY_ROLLUP_SQL = f"""
+WITH l AS ({LATEST_STATS_SQL})
+SELECT metric, tags_json, (start_ms // 3600000) * 3600000 AS hour_ms, count(*) AS windows,
+       sum(count) AS count, sum(sum) AS sum, max(max) AS max, min(min) AS min,
+       arg_max({{'last': last}}, start_ms).last AS last,
+       CASE WHEN sum(count) <> 0 THEN sum(sum) / sum(count) END AS avg
+FROM l GROUP BY ALL"""
+
+REVISION_HISTORY_SQL = f"""
+WITH {_STATS_CTE},
+r AS (
+  SELECT *, row_number() OVER w AS rev, lag(raw_value) OVER w AS prev_value
+  FROM s WINDOW w AS (PARTITION BY metric, tags_json, start_ms ORDER BY "offset", partition))
+SELECT metric, tags_json, start_ms, end_ms, "offset", rev::INTEGER AS rev, count, sum, max, min,
+       last, avg, coalesce(raw_value = prev_value, false) AS redelivered
+FROM r"""
+
+RESTARTED_WINDOWS_SQL = f"""
+WITH {_STATS_CTE},
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY metric, tags_json, start_ms
+                               ORDER BY "offset" DESC, partition DESC) AS pos
+  FROM s)
+SELECT metric, tags_json, start_ms, max(count) AS max_count,
+       max(count) FILTER (WHERE pos = 1) AS latest_count, count(*) AS revisions,
+       (epoch_us(max(broker_time) FILTER (WHERE pos = 1))
+        - epoch_us(max(broker_time) FILTER (WHERE pos = 2))) / 1e6 AS gap_s
+FROM r GROUP BY ALL
+HAVING max(count) FILTER (WHERE pos = 1) < max(count)"""
+
+RECONCILE_SQL = f"""
+WITH p AS (
+  SELECT k.metric AS metric, {_TAGS_SQL} AS tags_json, k.window.startMs AS start_ms,
+         arg_max({{'ts': v.timestamp}}, "offset").ts AS ts
+  FROM (SELECT *, from_json(decode(key), '{_KEY_TYPE}') AS k,
+               from_json(decode(value), '{_POINT_TYPE}') AS v
+        FROM rollup_records WHERE topic = 'rollup-points')
+  GROUP BY ALL),
+s AS (
+  SELECT DISTINCT k.metric AS metric, {_TAGS_SQL} AS tags_json, k.window.startMs AS start_ms
+  FROM (SELECT from_json(decode(key), '{_KEY_TYPE}') AS k
+        FROM rollup_records WHERE topic = 'rollup-stats'))
+SELECT coalesce(s.metric, p.metric) AS metric, coalesce(s.tags_json, p.tags_json) AS tags_json,
+       coalesce(s.start_ms, p.start_ms) AS start_ms,
+       CASE WHEN p.start_ms IS NULL THEN 'missing_point'
+            WHEN s.start_ms IS NULL THEN 'missing_stats'
+            ELSE 'bad_timestamp' END AS issue
+FROM s FULL OUTER JOIN p
+  ON s.metric IS NOT DISTINCT FROM p.metric AND s.tags_json IS NOT DISTINCT FROM p.tags_json
+     AND s.start_ms = p.start_ms
+WHERE p.start_ms IS NULL OR s.start_ms IS NULL OR p.ts IS DISTINCT FROM s.start_ms // 1000
+      OR s.start_ms % 1000 <> 0"""

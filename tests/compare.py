@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pandas as pd
@@ -13,7 +14,9 @@ def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
     if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, dict):
         return tuple(sorted(v.items()))
     if isinstance(v, list):
@@ -42,12 +45,17 @@ def rows_of(records, columns):
     return sorted((tuple(_norm(r[c]) for c in columns) for r in records), key=_sort_key)
 
 
-def assert_same_rows(spark_df, duck_rel_df: pd.DataFrame, rel: float = 1e-9):
-    """Equal multisets of rows; doubles within ``rel``, NaN equal to NaN."""
+def assert_same_rows(spark_df, duck_rel, rel: float = 1e-9):
+    """Equal multisets of rows; doubles within ``rel``, NaN equal to NaN.
+
+    ``duck_rel`` is a DuckDB relation; its rows are fetched as Python values
+    so SQL NULL and NaN stay distinct.
+    """
     columns = list(spark_df.columns)
-    assert list(duck_rel_df.columns) == columns, (list(duck_rel_df.columns), columns)
+    duck_cols = list(duck_rel.columns)
+    assert duck_cols == columns, (duck_cols, columns)
     left = rows_of([r.asDict() for r in spark_df.collect()], columns)
-    right = rows_of(duck_rel_df.to_dict("records"), columns)
+    right = rows_of([dict(zip(duck_cols, r)) for r in duck_rel.fetchall()], columns)
     assert len(left) == len(right), (len(left), len(right))
     for a, b in zip(left, right):
         assert all(_close(x, y, rel) for x, y in zip(a, b)), (a, b)

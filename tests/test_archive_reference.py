@@ -36,5 +36,5 @@ CASES = [
 def test_matches_reference_sql(spark, name, sql, folder):
     data_dir = os.path.join(data_root(), folder)
     got = getattr(A, name)(spark, data_dir)
-    want = duck_views(data_dir).sql(sql()).df()
+    want = duck_views(data_dir).sql(sql())
     assert_same_rows(got, want)

@@ -26,7 +26,7 @@ from tests.conftest import data_root, duck_views
 def test_per_point_revisions_any_chunk_width(spark, width):
     data_dir = os.path.join(data_root(), "sf0.001")
     got = A.per_point_revisions(spark, data_dir, chunk_width=width)
-    want = duck_views(data_dir).sql(A.RUNNING_WINDOW_STATS_SQL).df()
+    want = duck_views(data_dir).sql(A.RUNNING_WINDOW_STATS_SQL)
     assert_same_rows(got, want)
 
 
@@ -34,7 +34,7 @@ def test_per_point_revisions_any_chunk_width(spark, width):
 def test_late_points_any_chunk_width(spark, width):
     data_dir = os.path.join(data_root(), "odd")
     got = archive_reports.late_points(A.archive_points(spark, data_dir), chunk_width=width)
-    want = duck_views(data_dir).sql(A.LATE_POINTS_SQL).df()
+    want = duck_views(data_dir).sql(A.LATE_POINTS_SQL)
     assert_same_rows(got, want)
 
 
