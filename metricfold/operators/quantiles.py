@@ -13,6 +13,10 @@ in three distributed passes:
 
 Groups smaller than ``10 * accuracy`` skip the bracket and rank all values,
 which is where the sketch's guarantee is weakest and sorting is cheap.
+
+The ``(group, value)`` projection is read by every pass, so it is
+checkpointed once to the shared checkpoint folder: the upstream work (for
+example decoding raw records) runs once, and the lineage is cut.
 """
 
 from __future__ import annotations
@@ -22,13 +26,19 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metricfold.session import shared_dir
+
 
 def nearest_rank(df: DataFrame, group_cols: list[str], value_col: str,
-                 percentiles: dict[str, float], accuracy: int = 10000) -> DataFrame:
+                 percentiles: dict[str, float], accuracy: int = 10000,
+                 materialize: bool = True) -> DataFrame:
     """One row per group: ``group_cols``, ``n`` and one column per percentile."""
     names = list(percentiles)
     g = F.struct(*[F.col(c) for c in group_cols])
     data = df.select(g.alias("_g"), F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
+    if materialize:
+        shared_dir(df.sparkSession)
+        data = data.checkpoint(eager=True)
     probs = []
     for name in names:
         q = percentiles[name]

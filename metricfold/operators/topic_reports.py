@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from metricfold.functions.series import tags_json
 from metricfold.operators.quantiles import nearest_rank
 from metricfold.schemas import DEFAULT_RETENTION_SECONDS
+from metricfold.session import shared_dir
 
 ARRIVAL_ORDER = ("broker_time", "partition", "offset")
 
@@ -69,12 +70,15 @@ def broker_lag(points: DataFrame, retention_s: int = DEFAULT_RETENTION_SECONDS)
     Percentiles are exact nearest-rank values (see ``operators.quantiles``).
     """
     lag = (F.unix_micros("broker_time") - F.col("timestamp") * F.lit(1000000)) / F.lit(1e6)
-    lagged = points.select("partition", lag.alias("lag_s"))
+    # Every pass below reads the lags: decode once and cut the lineage.
+    shared_dir(points.sparkSession)
+    lagged = points.select("partition", lag.alias("lag_s")).checkpoint(eager=True)
     summary = lagged.groupBy("partition").agg(
         F.count(F.lit(1)).alias("records"), F.max("lag_s").alias("max_lag_s"),
         F.sum(F.when(F.col("lag_s") > retention_s, 1).otherwise(0)).cast("bigint").alias("over_retention"),
         F.sum(F.when(F.col("lag_s") < 0, 1).otherwise(0)).cast("bigint").alias("negative"))
-    pct = nearest_rank(lagged, ["partition"], "lag_s", {"p50_lag_s": 0.5, "p99_lag_s": 0.99})
+    pct = nearest_rank(lagged, ["partition"], "lag_s", {"p50_lag_s": 0.5, "p99_lag_s": 0.99},
+                       materialize=False)
     out = summary.join(pct.drop("n"), "partition")
     return out.select("partition", "records", "p50_lag_s", "p99_lag_s", "max_lag_s",
                       "over_retention", "negative")

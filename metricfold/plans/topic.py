@@ -16,7 +16,6 @@ from metricfold.functions.series import window_key_json
 from metricfold.operators import sketches
 from metricfold.operators import topic_reports as reports
 from metricfold.operators.downsample import flatten, window_stats
-from metricfold.schemas import POINTS_TOPIC, STATS_TOPIC
 from metricfold.session import new_work_dir
 from metricfold.sources.decode import accepted_points, decode_payloads, distinct_records, rejected_records
 from metricfold.sources.tables import point_messages
@@ -90,18 +89,19 @@ def rollup_json(stats: DataFrame, semantics: str = "intended") -> tuple[DataFram
 def json_rollup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch JSON-to-JSON downsampling of the input topic.
 
-    Writes the stats records and the point records to two outputs, as the
-    live job publishes them, and returns what was written.
+    Each window yields its stats record and its point record in one pass;
+    they are written as two outputs (``topic=stats`` and ``topic=point``)
+    by a single job, and what was written is returned.
     """
     stats = topic_window_stats(topic_points(spark, data_dir))
-    stats_out, points_out = rollup_json(stats)
+    m, e, s, t = F.col("metric"), F.col("tag_entries"), F.col("start_ms"), F.col("end_ms")
+    key = window_key_json(m, e, s, t)
+    both = F.array(
+        F.struct(F.lit("stats").alias("topic"), to_json_text(stats_record(m, e, s, t)).alias("value")),
+        F.struct(F.lit("point").alias("topic"), to_json_text(point_record(m, e, s)).alias("value")))
+    records = stats.select(key.alias("key"), F.explode(both).alias("r")).select(
+        "key", F.col("r.topic").alias("topic"), F.col("r.value").alias("value"))
     out = new_work_dir(spark, "json-rollup")
-    stats_out.write.mode("overwrite").parquet(f"{out}/{STATS_TOPIC}")
-    points_out.write.mode("overwrite").parquet(f"{out}/{POINTS_TOPIC}")
-    written_stats = spark.read.parquet(f"{out}/{STATS_TOPIC}")
-    written_points = spark.read.parquet(f"{out}/{POINTS_TOPIC}")
-    return (written_stats.select(F.lit("stats").alias("topic"), F.col("key").alias("key_json"),
-                                 F.col("value").alias("value_json"))
-            .unionByName(written_points.select(F.lit("point").alias("topic"),
-                                               F.col("key").alias("key_json"),
-                                               F.col("value").alias("value_json"))))
+    records.write.partitionBy("topic").parquet(out)
+    written = spark.read.parquet(out)
+    return written.select("topic", F.col("key").alias("key_json"), F.col("value").alias("value_json"))

@@ -27,6 +27,9 @@ def build_session(master: str = "local[*]", app_name: str = "metricfold",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        # Decoding is CPU-heavy per byte: keep coalesced partitions small
+        # enough that a small shuffle still feeds every core.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.streaming.stateStore.providerClass":
