@@ -21,8 +21,6 @@ example decoding raw records) runs once, and the lineage is cut.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,8 +73,3 @@ def nearest_rank(df: DataFrame, group_cols: list[str], value_col: str,
     wide = picked.groupBy("_g").pivot("_q", names).agg(F.first("_v"))
     out = bounds.select("_g", "n").join(wide, "_g", "left")
     return out.select(*[F.col(f"_g.{c}").alias(c) for c in group_cols], "n", *names)
-
-
-def ceil_rank(q: float, n: int) -> int:
-    """Reference nearest rank, for callers working on small local lists."""
-    return max(1, math.ceil(q * n))

@@ -77,15 +77,6 @@ def approx_hot_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_hitters(topic_points(spark, data_dir))
 
 
-def rollup_json(stats: DataFrame, semantics: str = "intended") -> tuple[DataFrame, DataFrame]:
-    """Key and value JSON text of the stats records and of the point records."""
-    m, e, s, t = F.col("metric"), F.col("tag_entries"), F.col("start_ms"), F.col("end_ms")
-    key = window_key_json(m, e, s, t).alias("key")
-    stats_out = stats.select(key, to_json_text(stats_record(m, e, s, t)).alias("value"))
-    points_out = stats.select(key, to_json_text(point_record(m, e, s, semantics)).alias("value"))
-    return stats_out, points_out
-
-
 def json_rollup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch JSON-to-JSON downsampling of the input topic.
 

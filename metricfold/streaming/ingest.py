@@ -11,7 +11,6 @@ record lands exactly once even across restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from metricfold.operators.topic_reports import flat_points
