@@ -8,29 +8,29 @@ of the rest from rare to common.  Two similar sets share one of their rarest
 shingles, so only documents that do are compared, again fragment by fragment:
 partial overlaps are counted separately and summed for each pair.
 
-Documents with equal sets form one class and are compared once.  Among those
-that share a rare shingle, all are compared with the first; two that are both
-linked with it are in one component already, so only the others are compared
-with each other.
+Documents with equal sets form one class and are compared once.  Each is first
+compared with one leader, the set among its possible partners whose shingles are
+the most common: in a group of edited copies that is the text they were made
+from.  Sets that this joins need no comparison with each other, and what two
+sets have in common with their leader bounds what they can share, which leaves
+few pairs to compare.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricfold.llm.components import connected_components
+from metricfold.llm.fragments import class_counts, set_key
 from metricfold.llm.shingles import shingle_sets
 from metricfold.llm.tables import staged, text_blocks
 
 _SEGMENTS = 8  # fragments in which pairs are compared
-_FRAGMENT = 4_000_000  # shingles that one fragment holds on average
 
 
 def _kept(n, percent: int):
@@ -38,107 +38,35 @@ def _kept(n, percent: int):
     return -(-n * percent // 100)
 
 
-def class_key(shingles: np.ndarray) -> int:
-    """A 64-bit key that sets share only if they are equal."""
-    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
-
-
-def shingle_frequencies(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(doc_id, n, class_key, counts) of every document.
-
-    ``class_key`` is equal for equal sets.  ``counts`` tells for each shingle,
-    in hash order, in how many classes it occurs (255 stands for more), and is null
-    for documents that can't have a similar one.
-    """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    fragments = max(8, size // 6 // _FRAGMENT)
-    edges = np.array([(k << 64) // fragments for k in range(1, fragments)], np.uint64)
-
-    def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for batch in text_blocks(batches):
-            sets = shingle_sets(batch.column("text"), words)
-            cuts = np.stack([np.concatenate([[0], np.searchsorted(s, edges), [len(s)]]) for s in sets])
-            keys = np.array([class_key(s) for s in sets], np.int64)
-            ids = batch.column("doc_id").to_pylist()
-            low = [s.astype(np.uint32) for s in sets]
-            for k in range(fragments):
-                part = np.concatenate([s[c[k]:c[k + 1]] for s, c in zip(low, cuts, strict=True)])
-                row = {"fragment": k, "block": block, "shingles": part.tobytes(), "keys": keys.tobytes(),
-                       "sizes": np.diff(cuts[:, k:k + 2]).astype(np.uint32).tobytes(), "doc_ids": [] if k else ids}
-                yield pa.record_batch({name: pa.array([v], kinds[name]) for name, v in row.items()})
-            block += 1
-
-    def count(table: pa.Table) -> pa.Table:
-        shingles = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table["shingles"]])
-        sizes = [np.frombuffer(x.as_py(), np.uint32) for x in table["sizes"]]
-        keys = np.concatenate([np.repeat(np.frombuffer(k.as_py(), np.uint32)[::2], s)
-                               for k, s in zip(table["keys"], sizes, strict=True)])
-        order = np.argsort(shingles.astype(np.uint64) << np.uint64(32) | keys)
-        new = np.diff(shingles[order], prepend=0) != 0
-        new[:1] = True
-        other = new.copy()
-        other[1:] |= np.diff(keys[order]) != 0
-        classes = np.add.reduceat(other.astype(np.int64), np.flatnonzero(new)) if len(order) else np.zeros(0, np.int64)
-        counts = np.zeros(len(shingles), np.uint8)
-        counts[order] = np.minimum(classes, 255)[np.cumsum(new) - 1]
-        bounds = np.cumsum([0] + [int(s.sum()) for s in sizes])
-        parts = [counts[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        at = table.schema.get_field_index("shingles")
-        return table.set_column(at, "counts", pa.array(parts, pa.binary())).select(
-            ["fragment", "block", "counts", "keys", "sizes", "doc_ids"])
-
-    def gather(table: pa.Table) -> pa.Table:
-        rows = table.sort_by("fragment").to_pylist()
-        sizes = np.stack([np.frombuffer(r["sizes"], np.uint32) for r in rows]).astype(np.int64)
-        starts = np.cumsum(sizes, axis=1) - sizes
-        n, out = sizes.sum(axis=0), []
-        for doc in range(len(n)):
-            own = b"".join(r["counts"][a:a + m] for r, a, m in zip(rows, starts[:, doc].tolist(), sizes[:, doc].tolist(), strict=True))
-            shared = len(own) - own.count(1)
-            out.append(own if own and shared >= _kept(len(own), percent) else None)
-        keys = np.frombuffer(rows[0]["keys"], np.int64)
-        return pa.table({"doc_id": pa.array(rows[0]["doc_ids"], pa.int64()), "n": pa.array(n),
-                         "class_key": pa.array(keys), "counts": pa.array(out, pa.binary())})
-
-    kinds = {"fragment": pa.int32(), "block": pa.int64(), "shingles": pa.binary(), "keys": pa.binary(),
-             "sizes": pa.binary(), "doc_ids": pa.list_(pa.int64())}
-    common = "keys binary, sizes binary, doc_ids array<long>"
-    return (docs.select("doc_id", "text")
-            .mapInArrow(scatter, f"fragment int, block long, shingles binary, {common}")
-            .groupBy("fragment").applyInArrow(count, f"fragment int, block long, counts binary, {common}")
-            .groupBy("block").applyInArrow(gather, "doc_id long, n long, class_key long, counts binary"))
-
-
 def rare_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(node, n, segments, rare) from rows with node, text and counts.
+    """(node, n, known, centre, segments, rare) from rows with node, text and counts.
 
     ``node`` is the key of the text's class; a row whose text is of another
-    class, as repeated ids can bring in, is left out.  ``segments`` are the
-    shingles by fragment; ``rare`` those of the rarest that any similar set must
-    share one of.
+    class, as repeated ids can bring in, is left out.  ``known`` shingles occur in other
+    sets too, ``centre`` is the mean count of all; ``segments`` are the shingles by
+    fragment, ``rare`` those of the rarest that any similar set must share one of.
     """
 
     def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.array([(k << 64) // _SEGMENTS for k in range(1, _SEGMENTS)], np.uint64)
         for batch in text_blocks(batches):
-            nodes, segments, rare, sizes = [], [], [], []
+            rows = []
             for node, own, counts in zip(batch.column("node").to_pylist(), shingle_sets(batch.column("text"), words),
                                          batch.column("counts").to_pylist(), strict=True):
-                if class_key(own) != node:
+                if set_key(own) != node:
                     continue
-                nodes.append(node)
                 counts = np.frombuffer(counts, np.uint8)
                 first = np.argsort(counts, kind="stable")[:len(own) - _kept(len(own), percent) + 1]
-                rare.append(own[first[counts[first] > 1]].view(np.int64))
-                segments.append([s.view(np.int64) for s in np.split(own, np.searchsorted(own, edges))])
-                sizes.append(len(own))
-            yield pa.record_batch([pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                                   pa.array(segments, pa.list_(pa.list_(pa.int64()))), pa.array(rare, pa.list_(pa.int64()))],
-                                  ["node", "n", "segments", "rare"])
-
+                rows.append({"node": node, "n": len(own), "known": int((counts > 1).sum()), "centre": float(counts.mean()),
+                             "segments": [s.view(np.int64) for s in np.split(own, np.searchsorted(own, edges))],
+                             "rare": own[first[counts[first] > 1]].view(np.int64)})
+            yield pa.RecordBatch.from_pylist(rows, kinds)
+
+    longs = pa.list_(pa.int64())
+    kinds = pa.schema([("node", pa.int64()), ("n", pa.int64()), ("known", pa.int64()), ("centre", pa.float64()),
+                       ("segments", pa.list_(longs)), ("rare", longs)])
     return docs.select("node", "text", "counts").mapInArrow(
-        rank, "node long, n long, segments array<array<long>>, rare array<long>")
+        rank, "node long, n long, known long, centre double, segments array<array<long>>, rare array<long>")
 
 
 def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -156,27 +84,33 @@ def similar(percent: int) -> Column:
 
 def links_between(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that join all similar sets into their components."""
-    rare = sets.select("node", "n", F.explode("rare").alias("shingle"))
-    fits = lambda x, y: (100 * F.least(x, y) >= percent * F.greatest(x, y))
-    first = rare.groupBy("shingle").agg(F.min(F.struct("node", "n")).alias("first"), F.count("*").alias("holders")).filter("holders > 1")
-    held = staged(rare.join(first, "shingle").filter("node <> first.node")
-                  .select("shingle", "node", "n", F.col("first.node").alias("first"), F.col("first.n").alias("first_n")), "holders")
-    pairs = held.filter(fits(F.col("n"), F.col("first_n"))).select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    starred = staged(overlaps(pairs, sets), "overlaps")
-    # The Jaccard distance is a metric: sets whose distances from the first
-    # differ by more than the limit are not similar.
-    distance = 1 - F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))
-    judged = held.join(starred.select(F.col("a").alias("first"), F.col("b").alias("node"), distance.alias("distance"),
-                                      similar(percent).alias("linked")), ["first", "node"], "left")
-    judged = judged.select("shingle", "node", "n", "distance", F.coalesce("linked", F.lit(False)).alias("linked"))
-    loose, other = judged.filter("not linked").alias("x"), judged.alias("y")
-    apart = F.abs(F.col("x.distance") - F.col("y.distance"))
-    rest = (loose.join(other, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") != F.col("y.node"))
-                       & (F.col("y.linked") | (F.col("x.node") < F.col("y.node"))) & fits(F.col("x.n"), F.col("y.n"))
-                       & (F.coalesce(apart, F.lit(0.0)) <= 1 - percent / 100 + 1e-9))
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-    return (starred.filter(similar(percent)).select("a", "b")
-            .unionByName(overlaps(rest, sets).filter(similar(percent)).select("a", "b")))
+    rare = sets.select("node", "n", "known", "centre", F.explode("rare").alias("shingle"))
+    tops = (rare.groupBy("shingle").agg(F.max(F.struct("centre", "node")).alias("top"), F.count("*").alias("holders"))
+            .filter("holders > 1").drop("holders"))
+    held = staged(rare.join(tops, "shingle"), "holders")
+    leaders = held.groupBy("node").agg(F.max("top")["node"].alias("leader"))
+    pairs = leaders.filter("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b"))
+    led = staged(overlaps(pairs, sets), "overlaps")
+    links = led.filter(similar(percent)).select("a", "b")
+    parts = connected_components(links)
+    members = (held.join(led.select(F.col("a").alias("leader"), F.col("b").alias("node"), "shared"), "node", "left")
+               .join(parts, "node", "left")
+               .select("shingle", "node", "n", "known", F.coalesce("leader", "node").alias("leader"),
+                       F.coalesce("shared", "known").alias("shared"), F.coalesce("component", "node").alias("part")))
+    members = staged(members, "members")
+    unjoined = members.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
+    members = members.join(unjoined.select("shingle"), "shingle")
+    x, y = members.alias("x"), members.alias("y")
+    least = lambda f: F.least(f("x"), f("y"))
+    # Of what two sets share, part lies in the common leader and part outside it.
+    inside = least(lambda s: F.col(f"{s}.shared"))
+    outside = least(lambda s: F.col(f"{s}.known") - F.col(f"{s}.shared"))
+    most = F.when(F.col("x.leader") == F.col("y.leader"), inside + outside).otherwise(least(lambda s: F.col(f"{s}.known")))
+    possible = 100 * most >= percent * (F.col("x.n") + F.col("y.n") - most)
+    rest = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node"))
+                   & (F.col("x.part") != F.col("y.part")) & possible)
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+    return links.unionByName(overlaps(rest, sets).filter(similar(percent)).select("a", "b"))
 
 
 def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -187,7 +121,13 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     reachable by links.  A text without words has no shingles and no links.
     Repeated rows are returned as often as they occur.
     """
-    all_docs = staged(shingle_frequencies(docs, words, percent), "shingle-counts")
+
+    def features(texts: pa.Array) -> tuple[list[np.ndarray], list[int]]:
+        sets = shingle_sets(texts, words)
+        return sets, [set_key(s) for s in sets]
+
+    counted = class_counts(docs, features, lambda n: _kept(n, percent), bytes_each=6)
+    all_docs = staged(counted, "shingle-counts")
     classes = (all_docs.filter("n > 0").groupBy(F.col("class_key").alias("node"))
                .agg(F.min("doc_id").alias("first_id"), F.first("counts").alias("counts")))
     # One text for each class that may have a similar one.

@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricfold.llm import jaccard_join, mixing, packing, secret_scan, token_files, toxicity
+from metricfold.llm import jaccard_join, mixing, packing, passage_dedup, secret_scan, token_counts, token_files, toxicity, vector_dedup, vector_search
 from metricfold.llm.tables import documents, staged
+from metricfold.llm.vectors import usable
 from metricfold.session import new_work_dir
 from metricfold.sources.tables import read_table
 
@@ -72,3 +73,26 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shingle count and near-duplicate component of every document."""
     return jaccard_join.join_similar(documents(spark, data_dir))
+
+
+def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document and of each of its lines."""
+    return token_counts.count_tokens(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector, by exact integer inner product."""
+    vectors = read_table(spark, data_dir, "embeddings").filter(usable(F.col("embedding")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = staged(vectors.select("vec_id", whole.alias("vector")), "whole-vectors")
+    return vector_search.top_matches(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate component of every vector, among those of its label."""
+    return vector_dedup.link_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is left without passages of earlier documents."""
+    return passage_dedup.remove_repeats(documents(spark, data_dir), with_text=False)

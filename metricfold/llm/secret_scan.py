@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricfold.llm.tables import staged
+
 #: Kinds in the order in which spans that start together are listed.
 ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
@@ -79,6 +81,7 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     found = (candidates(docs.select("doc_id", "text", F.col(repository).alias("_repo"), F.col(owner).alias("_own")))
              .filter(F.size("candidates") > 0)
              .select("doc_id", F.xxhash64("text").alias("text_key"), "_repo", "_own", "candidates"))
+    found = staged(found, "candidates")  # counted and then judged, but searched for once
     counts = owner_counts(found, "_repo", "_own")
     spans = found.select("doc_id", "text_key", "candidates").distinct().select("doc_id", "text_key", F.inline("candidates"))
     judged = spans.join(counts, "value").withColumn("live", F.col("owners") < example_owners)
