@@ -70,12 +70,18 @@ def rare_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with ``shared`` shingles and the set sizes n_a and n_b."""
+    """``pairs`` (a, b) with ``shared`` shingles and the set sizes n_a and n_b.
+
+    ``missing`` marks for each fragment which of a's shingles b lacks, hashed to 64 bits.
+    """
     parts = sets.select("node", "n", F.posexplode("segments").alias("part", "shingles"))
     left = parts.withColumnsRenamed({"node": "a", "n": "n_a", "shingles": "s_a"})
     right = parts.withColumnsRenamed({"node": "b", "n": "n_b", "shingles": "s_b"})
     partial = pairs.join(left, "a").join(right, ["b", "part"])
-    return partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum(F.size(F.array_intersect("s_a", "s_b"))).alias("shared"))
+    lacked = F.expr("aggregate(array_except(s_a, s_b), 0L, (m, s) -> m | shiftleft(1L, cast(s & 63 as int)))")
+    return partial.groupBy("a", "b", "n_a", "n_b").agg(
+        F.sum(F.size(F.array_intersect("s_a", "s_b"))).alias("shared"),
+        F.array(*[F.max(F.when(F.col("part") == k, lacked)) for k in range(_SEGMENTS)]).alias("missing"))
 
 
 def similar(percent: int) -> Column:
@@ -93,18 +99,22 @@ def links_between(sets: DataFrame, percent: int) -> DataFrame:
     led = staged(overlaps(pairs, sets), "overlaps")
     links = led.filter(similar(percent)).select("a", "b")
     parts = connected_components(links)
-    members = (held.join(led.select(F.col("a").alias("leader"), F.col("b").alias("node"), "shared"), "node", "left")
+    members = (held.join(led.select(F.col("a").alias("leader"), F.col("b").alias("node"), F.col("n_a").alias("leader_n"), "shared", "missing"), "node", "left")
                .join(parts, "node", "left")
                .select("shingle", "node", "n", "known", F.coalesce("leader", "node").alias("leader"),
-                       F.coalesce("shared", "known").alias("shared"), F.coalesce("component", "node").alias("part")))
+                       F.coalesce("leader_n", "n").alias("leader_n"), F.coalesce("shared", "n").alias("shared"),
+                       F.coalesce("missing", F.array(*[F.lit(0).cast("long")] * _SEGMENTS)).alias("missing"),
+                       F.coalesce("component", "node").alias("part")))
     members = staged(members, "members")
     unjoined = members.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
     members = members.join(unjoined.select("shingle"), "shingle")
     x, y = members.alias("x"), members.alias("y")
     least = lambda f: F.least(f("x"), f("y"))
-    # Of what two sets share, part lies in the common leader and part outside it.
-    inside = least(lambda s: F.col(f"{s}.shared"))
-    outside = least(lambda s: F.col(f"{s}.known") - F.col(f"{s}.shared"))
+    # Of what two sets share, part lies in the common leader, but for what either
+    # lacks of it, and part outside.
+    lacked = sum(F.bit_count(F.col("x.missing")[k].bitwiseOR(F.col("y.missing")[k])) for k in range(_SEGMENTS))
+    inside = F.least("x.shared", "y.shared", F.col("x.leader_n") - lacked)
+    outside = F.greatest(least(lambda s: F.col(f"{s}.known") - F.col(f"{s}.shared")), F.lit(0))
     most = F.when(F.col("x.leader") == F.col("y.leader"), inside + outside).otherwise(least(lambda s: F.col(f"{s}.known")))
     possible = 100 * most >= percent * (F.col("x.n") + F.col("y.n") - most)
     rest = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node"))

@@ -28,6 +28,7 @@ from metricfold.llm.tokens import spread
 
 _GRAM = 24  # bytes of an anchor
 _SHALLOW = 3  # words of eight bytes that the quicksort looks at
+_BLOCK = 1 << 18  # bytes of text whose runs are found at once; each takes some dozens of bytes
 _PRIMES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -137,7 +138,7 @@ def repeated_runs(docs: DataFrame, length: int, parts: int) -> DataFrame:
     """(doc_id, runs) from rows (doc_id, text, class_key, counts): where runs start that an earlier document has."""
 
     def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches):
+        for batch in text_blocks(batches, max_bytes=_BLOCK):
             data, bounds = text_buffer(batch.column("text"))
             text, firsts, sizes, keys = anchored_runs(data, bounds, length)
             order = np.lexsort((keys, text))
@@ -199,10 +200,13 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = True) ->
     """
 
     def features(texts: pa.Array) -> tuple[list[np.ndarray], list[int]]:
-        data, bounds = text_buffer(texts)
-        text, _, _, keys = anchored_runs(data, bounds, length)
-        parts = np.split(keys, np.searchsorted(text, np.arange(1, len(texts))))
-        return [np.sort(p) for p in parts], [text_key(data[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        anchors, names = [], []
+        for block in text_blocks([pa.record_batch({"text": texts})], max_bytes=_BLOCK):
+            data, bounds = text_buffer(block.column("text"))
+            text, _, _, keys = anchored_runs(data, bounds, length)
+            anchors += map(np.sort, np.split(keys, np.searchsorted(text, np.arange(1, block.num_rows))))
+            names += [text_key(data[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        return anchors, names
 
     docs = docs.select("doc_id", "text")
     counted = staged(class_counts(docs.filter("doc_id is not null"), features, lambda n: 1, bytes_each=14), "anchor-counts")
@@ -216,7 +220,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = True) ->
     rows = docs.join(runs, "doc_id", "left").join(copies.groupBy("doc_id").agg(F.collect_set("copy_key").alias("copies")), "doc_id", "left")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches):
+        for batch in text_blocks(batches, max_bytes=_BLOCK):
             data, bounds = text_buffer(batch.column("text"))
             out = []
             for k, (runs, copies) in enumerate(zip(batch.column("runs").to_pylist(), batch.column("copies").to_pylist(), strict=True)):
