@@ -98,7 +98,7 @@ def _runs(keys: np.ndarray, values: np.ndarray) -> tuple[list[int], list[np.ndar
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 1024, end_id: int = 0,
-                   with_ids: bool = True, block: int = 20_000) -> DataFrame:
+                   with_ids: bool = True, block: int = 10_000) -> DataFrame:
     """Pieces of the tokenized documents and their places in packed sequences.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Each

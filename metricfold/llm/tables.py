@@ -30,7 +30,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
-                max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+                max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of the batches whose text takes about ``max_bytes`` at most.
 
     A single longer text forms a block of its own.
