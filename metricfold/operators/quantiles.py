@@ -43,12 +43,11 @@ def nearest_rank(df: DataFrame, group_cols: list[str], value_col: str,
         probs += [max(0.0, q - 3.0 / accuracy), min(1.0, q + 3.0 / accuracy)]
     sk = data.groupBy("_g").agg(F.count(F.lit(1)).alias("n"),
                                 F.percentile_approx("_v", probs, accuracy).alias("_s"))
-    small = F.col("n") < 10 * accuracy
     bounds = sk.select("_g", "n", *[
         c for i, name in enumerate(names) for c in (
-            F.when(small | (F.lit(percentiles[name] - 3.0 / accuracy) <= 0), F.lit(None))
+            F.when(F.lit(percentiles[name] - 3.0 / accuracy) <= 0, F.lit(None))
              .otherwise(F.col("_s")[2 * i]).alias(f"_lo_{name}"),
-            F.when(small | (F.lit(percentiles[name] + 3.0 / accuracy) >= 1), F.lit(None))
+            F.when(F.lit(percentiles[name] + 3.0 / accuracy) >= 1, F.lit(None))
              .otherwise(F.col("_s")[2 * i + 1]).alias(f"_hi_{name}"),
             F.greatest(F.lit(1), F.ceil(F.col("n") * F.lit(percentiles[name]))).alias(f"_r_{name}"))])
 
@@ -72,4 +71,6 @@ def nearest_rank(df: DataFrame, group_cols: list[str], value_col: str,
                          F.col("_q")), F.lit(0)))
     wide = picked.groupBy("_g").pivot("_q", names).agg(F.first("_v"))
     out = bounds.select("_g", "n").join(wide, "_g", "left")
-    return out.select(*[F.col(f"_g.{c}").alias(c) for c in group_cols], "n", *names)
+    missed = F.raise_error(F.lit("a percentile lies outside its bracket"))
+    return out.select(*[F.col(f"_g.{c}").alias(c) for c in group_cols], "n",
+                      *[F.coalesce(F.col(q), missed.cast(wide.schema[q].dataType)).alias(q) for q in names])

@@ -12,6 +12,8 @@ from metricfold.session import shared_dir
 
 ARRIVAL_ORDER = ("broker_time", "partition", "offset")
 
+_HOUR_US = 3_600_000_000  # UTC hours, whatever the session's time zone
+
 
 def arrival_order() -> F.Column:
     """Arrival order of topic records: broker time, then partition and offset."""
@@ -48,7 +50,7 @@ def redeliveries(records: DataFrame) -> DataFrame:
 
 def reject_summary(decoded: DataFrame) -> DataFrame:
     """Rejected records per reason and broker hour, with their share of the hour."""
-    hourly = (decoded.withColumn("hour_start", F.date_trunc("hour", "broker_time"))
+    hourly = (decoded.withColumn("hour_start", F.timestamp_micros(F.floor(F.unix_micros("broker_time") / _HOUR_US) * _HOUR_US))
               .groupBy("hour_start", "reason").agg(F.count(F.lit(1)).alias("records")))
     # At most (hours x 6) rows: the per-hour total is a small window.
     share = F.col("records") / F.sum("records").over(Window.partitionBy("hour_start"))

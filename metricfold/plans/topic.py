@@ -23,12 +23,15 @@ from metricfold.sources.tables import point_messages
 
 def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct topic record, decoded, with its reject reason or null."""
-    return decode_payloads(distinct_records(point_messages(spark, data_dir)))
+    return distinct_records(decode_payloads(point_messages(spark, data_dir)))
 
 
 def topic_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted points of distinct records, with record coordinates and payload."""
-    return accepted_points(decoded_records(spark, data_dir))
+    """Accepted points of distinct records, with record coordinates and payload.
+
+    Repeats go after decoding, so only the columns that a job uses are shuffled.
+    """
+    return distinct_records(accepted_points(decode_payloads(point_messages(spark, data_dir))))
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +41,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected record with its reason and its bytes unchanged."""
-    rej = rejected_records(decoded_records(spark, data_dir))
+    rej = distinct_records(rejected_records(decode_payloads(point_messages(spark, data_dir))))
     return rej.select("partition", "offset", "broker_time", "key", "payload", "reason")
 
 

@@ -14,7 +14,7 @@ def build_session(master: str = "local[*]", app_name: str = "metricfold",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """A session configured the way the jobs expect: UTC, AQE on, no UI.
 
-    On a cluster, pass ``master=None`` and let ``spark-submit`` decide; size
+    On a cluster, pass ``master=None`` and let ``spark-submit`` decide; which also sizes
     ``spark.sql.shuffle.partitions`` to the data (roughly input bytes / 128 MB)
     and let AQE coalesce small partitions and split skewed ones.
     """
@@ -24,7 +24,7 @@ def build_session(master: str = "local[*]", app_name: str = "metricfold",
     conf = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        **({"spark.sql.shuffle.partitions": str(shuffle_partitions)} if master else {}),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         # Decoding is CPU-heavy per byte: keep coalesced partitions small

@@ -106,11 +106,14 @@ def decode_payloads(records: DataFrame, payload_col: str = "value") -> DataFrame
 
     df = df.withColumn("reason", reason)
     ok = F.col("reason").isNull()
-    return df.select(*keep, "reason",
-                     F.when(ok, metric).alias("metric"),
-                     F.when(ok, entries).alias("tag_entries"),
-                     F.when(ok, timestamp).alias("timestamp"),
-                     F.when(ok, value).alias("value"))
+    row = F.struct(*keep, "reason",
+                   F.when(ok, metric).alias("metric"),
+                   F.when(ok, entries).alias("tag_entries"),
+                   F.when(ok, timestamp).alias("timestamp"),
+                   F.when(ok, value).alias("value"))
+    # A generated row keeps filters on ``reason`` above the decoding; pushed
+    # below it, they would parse every payload again for each of its steps.
+    return df.select(F.inline(F.array(row)))
 
 
 def distinct_records(records: DataFrame, id_cols=("partition", "offset")) -> DataFrame:

@@ -3,9 +3,9 @@ quarantine table.
 
 Each micro-batch is decoded once; accepted points and rejected records are
 written to their tables under ``batch_id=<n>`` folders that a replayed batch
-overwrites, and exact repeated records (same partition and offset) are
-dropped by a watermark-bounded duplicate filter on broker time, so every
-record lands exactly once even across restarts.
+overwrites.  Records delivered again (same partition and offset) are dropped
+within a batch when it is written, and between batches when the tables are read,
+so no record is lost however late its partition is, and no state is kept.
 """
 
 from __future__ import annotations
@@ -14,17 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from metricfold.operators.topic_reports import flat_points
-from metricfold.sources.decode import accepted_points, decode_payloads, rejected_records
+from metricfold.sources.decode import accepted_points, decode_payloads, distinct_records, rejected_records
 
 
 class StreamIngest:
-    def __init__(self, records: DataFrame, root: str, checkpoint: str,
-                 duplicate_horizon: str = "1 hour"):
+    def __init__(self, records: DataFrame, root: str, checkpoint: str):
         self.records, self.root, self.checkpoint = records, root, checkpoint
-        self.duplicate_horizon = duplicate_horizon
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_payloads(batch).persist()
+        decoded = distinct_records(decode_payloads(batch)).persist()
         try:
             (flat_points(accepted_points(decoded)).write.mode("overwrite")
              .parquet(f"{self.root}/points/batch_id={batch_id}"))
@@ -35,9 +33,7 @@ class StreamIngest:
             decoded.unpersist()
 
     def start(self, trigger: dict | None = None) -> StreamingQuery:
-        unique = (self.records.withWatermark("broker_time", self.duplicate_horizon)
-                  .dropDuplicatesWithinWatermark(["partition", "offset"]))
-        writer = (unique.writeStream.foreachBatch(self._write)
+        writer = (self.records.writeStream.foreachBatch(self._write)
                   .option("checkpointLocation", self.checkpoint)
                   .trigger(**(trigger or {"processingTime": "10 seconds"})))
         return writer.start()
@@ -46,7 +42,7 @@ class StreamIngest:
         self.start({"availableNow": True}).awaitTermination()
 
     def points(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.root}/points").drop("batch_id")
+        return distinct_records(spark.read.parquet(f"{self.root}/points").drop("batch_id"))
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.root}/quarantine").drop("batch_id")
+        return distinct_records(spark.read.parquet(f"{self.root}/quarantine").drop("batch_id"))
