@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from metricfold.llm.tables import text_blocks
 
-_FRAGMENT = 4_000_000  # features that one fragment holds on average
+_FRAGMENT = 2_000_000  # features that one fragment holds on average
 
 
 def set_key(items: np.ndarray) -> int:
