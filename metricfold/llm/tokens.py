@@ -13,6 +13,7 @@ import functools
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from tokenizers import Tokenizer
 
 from metricfold.llm.tables import text_buffer
@@ -36,6 +37,7 @@ _BORDER[[_LETTER, _DIGIT, _MARK], _SPACE] = True
 _BORDER[_LETTER, _MARK] = True
 _BORDER = _BORDER.ravel()
 _LATIN_LEAD = 0xC3  # first byte of the accented Latin letters
+_GROUP = 64  # words that are encoded as one text
 
 
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -47,12 +49,14 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class WordEncoder:
     """Encodes batches of texts with one tokenizer file.
 
-    Up to ``remembered`` words are kept with their ids.  Frequent words come
-    early, so later ones are encoded per batch and dropped; when many had to be,
-    the texts have changed and the memory starts afresh.
+    Words are known by a 64-bit hash, so that a million of them with their ids
+    take some 40 MB; two words in a worker share one about once in 10**7 runs.
+    Up to ``remembered`` words are kept.  Frequent words come early, so later
+    ones are encoded per batch and dropped; when many had to be, the texts have
+    changed and the memory starts afresh.
     """
 
-    def __init__(self, path: str, remembered: int = 250_000):
+    def __init__(self, path: str, remembered: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
@@ -62,32 +66,31 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[str, int] = {}
-        self.passing: list[str] = []
+        self.keys = np.zeros(0, np.uint64)  # hashes of the known words, sorted
+        self.slots = np.zeros(0, np.int32)  # where each one's ids stand
         self.passed = 0
         self.ids = np.zeros(1 << 16, np.uint32)
         self.bounds = np.zeros(1 << 14, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, many at a time, and append their ids to the store."""
-        odd = [w for w in words if "<|" in w]
-        plain = [w for w in words if "<|" not in w] if odd else words
+    def _learn(self, words: list[str], known: int) -> np.ndarray:
+        """Encode words, many at a time, store their ids behind ``known`` others', and return their slots."""
+        odd = [k for k, w in enumerate(words) if "<|" in w]
+        plain = words
+        if odd:
+            plain = [w for w in words if "<|" not in w]
         parts, lengths = [], []
         self.tokenizer.encode_special_tokens = False
-        groups = [self.separator.join(plain[i:i + 1000]) + self.separator for i in range(0, len(plain), 1000)]
-        for encoded in self.tokenizer.encode_batch(groups, add_special_tokens=False):
-            ids = np.array(encoded.ids, np.uint32)
-            stops = np.flatnonzero(ids == self.separator_id)
-            lengths.append(np.diff(stops, prepend=-1) - 1)
-            parts.append(np.delete(ids, stops))
+        groups = [self.separator.join(plain[i:i + _GROUP]) + self.separator for i in range(0, len(plain), _GROUP)]
+        if groups:
+            ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(groups, add_special_tokens=False)])
+            stops = ids == self.separator_id
+            lengths.append(np.diff(np.flatnonzero(stops), prepend=-1) - 1)
+            parts.append(ids[~stops])
         self.tokenizer.encode_special_tokens = True
-        for word in odd:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32)
+        for k in odd:
+            ids = np.array(self.tokenizer.encode(words[k], add_special_tokens=False).ids, np.uint32)
             lengths.append(np.array([len(ids)]))
             parts.append(ids)
-        known = len(self.slots)
-        if known >= self.remembered:
-            self.passing = plain + odd
         ends = self.bounds[known] + np.cumsum(np.concatenate(lengths))
         while len(self.bounds) <= known + len(ends):
             self.bounds = np.concatenate([self.bounds, np.zeros_like(self.bounds)])
@@ -95,7 +98,30 @@ class WordEncoder:
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.ids[self.bounds[known]:ends[-1]] = np.concatenate(parts)
         self.bounds[known + 1:known + 1 + len(ends)] = ends
-        self.slots.update(zip(plain + odd, range(known, known + len(ends)), strict=True))
+        places = np.arange(known, known + len(words), dtype=np.int32)
+        return places if not odd else places[np.argsort(np.argsort(np.isin(np.arange(len(words)), odd), kind="stable"))]
+
+    def _slots_of(self, words: pa.Array) -> np.ndarray:
+        """Where the ids of each of the distinct words stand; new ones are encoded."""
+        texts = words.to_pylist()
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, texts), np.uint64, len(texts))
+        if self.passed > 8 * self.remembered:
+            self._forget()
+        at = np.searchsorted(self.keys, hashes)
+        found = at < len(self.keys)
+        found[found] = self.keys[at[found]] == hashes[found]
+        slots = np.zeros(len(texts), np.int32)
+        slots[found] = self.slots[at[found]]
+        new = np.flatnonzero(~found)
+        if len(new):
+            slots[new] = self._learn([texts[k] for k in new.tolist()], len(self.keys))
+            if len(self.keys) < self.remembered:
+                new = new[np.argsort(hashes[new])]
+                self.slots = np.insert(self.slots, at[new], slots[new])
+                self.keys = np.insert(self.keys, at[new], hashes[new])
+            else:
+                self.passed += len(new)
+        return slots
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and the bounds of each text in them."""
@@ -110,16 +136,7 @@ class WordEncoder:
         starts = np.flatnonzero(first)
         offsets = np.append(starts, len(data)).astype(np.int32)
         words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        for word in self.passing:
-            del self.slots[word]
-        self.passed += len(self.passing)
-        self.passing = []
-        if self.passed > 8 * self.remembered:
-            self._forget()
-        if new := [w for w in distinct if w not in self.slots]:
-            self._learn(new)
-        slots = np.fromiter(map(self.slots.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        slots = self._slots_of(words.dictionary)[words.indices.to_numpy()]
         lengths = self.bounds[slots + 1] - self.bounds[slots]
         ids = self.ids[spread(self.bounds[slots], lengths)]
         ends = np.concatenate([[0], np.cumsum(lengths)])
