@@ -51,7 +51,7 @@ def build_grammar(ids: np.ndarray, last: np.ndarray, base: int, rounds: int = 4,
         chosen = np.sort(chosen[counts[chosen] >= least])
         if not len(chosen):
             break
-        names = np.full(1 << _SLOTS, -1, np.int64)
+        names = np.full(1 << _SLOTS, -1, np.int32)
         names[chosen] = base + len(pairs) + np.arange(len(chosen))
         at = np.flatnonzero(counted & (names[slots] >= 0))
         heads = np.flatnonzero(np.diff(at, prepend=-2) != 1)

@@ -10,6 +10,7 @@ are put together again, which gives the ids of the whole text.
 from __future__ import annotations
 
 import functools
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -145,5 +146,9 @@ class WordEncoder:
 
 @functools.cache
 def word_encoder(path: str) -> WordEncoder:
-    """The encoder of this Python worker for one tokenizer file."""
+    """The encoder of this Python worker for one tokenizer file.
+
+    Spark runs a task on every core already, so the library starts no threads.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(path)
