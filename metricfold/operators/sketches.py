@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metricfold.functions.series import tags_json
+from metricfold.session import shared_dir
 
 
 def series_cardinality(points: DataFrame, group_cols: list, rsd: float = 0.01) -> DataFrame:
@@ -93,6 +94,9 @@ def heavy_hitters(points: DataFrame, report_share: float = 0.01, ignore_share: f
     flat = points.select("metric", tags_json(F.col("tag_entries")).alias("tags_json"))
     summaries = flat.mapInPandas(_misra_gries(capacity), SUMMARY)
     merged = summaries.groupBy("is_total", "metric", "tags_json").agg(F.sum("count").alias("count"))
+    # The total and the report both read the few merged counters: compute them once.
+    shared_dir(points.sparkSession)
+    merged = merged.checkpoint()
     n = merged.where("is_total").select(F.sum("count")).scalar()
     cut = n * F.lit((report_share + ignore_share) / 2)
     half_err = n / F.lit(2 * (capacity + 1))

@@ -21,20 +21,22 @@ def arrival_order() -> F.Column:
 
 
 def partition_balance(records: DataFrame) -> DataFrame:
-    """Per partition: records, null keys, payload bytes, share and heaviest key."""
-    total = records.select(F.count(F.lit(1))).scalar()
-    per_part = records.groupBy("partition").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.sum(F.when(F.col("key").isNull(), 1).otherwise(0)).cast("bigint").alias("null_key"),
-        F.sum(F.coalesce(F.length("value"), F.lit(0))).cast("bigint").alias("payload_bytes"))
-    per_key = (records.where(F.col("key").isNotNull())
-               .groupBy("partition", "key").agg(F.count(F.lit(1)).alias("n")))
+    """Per partition: records, null keys, payload bytes, share and heaviest key.
+
+    ``records`` has one row per record: partition, key and value_bytes.
+    """
+    per_key = records.groupBy("partition", "key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.coalesce("value_bytes", F.lit(0))).alias("bytes"))
+    keyed = F.col("key").isNotNull()
     # Most records first, then the smallest key bytes.
-    top = per_key.groupBy("partition").agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("key"))).alias("t"))
-    out = per_part.join(top, "partition", "left")
-    return out.select("partition", "records", "null_key", "payload_bytes",
-                      (F.col("records") / total).alias("share"),
-                      F.col("t.key").alias("top_key"), (-F.col("t.neg")).alias("top_key_records"))
+    top = F.min(F.when(keyed, F.struct((-F.col("n")).alias("neg"), F.col("key"))))
+    per_part = per_key.groupBy("partition").agg(
+        F.sum("n").alias("records"), F.sum(F.when(keyed, 0).otherwise(F.col("n"))).alias("null_key"),
+        F.sum("bytes").cast("bigint").alias("payload_bytes"), top.alias("t"))
+    # One row per topic partition is left, so the total is a small window.
+    share = F.col("records") / F.sum("records").over(Window.partitionBy(F.lit(0)))
+    return per_part.select("partition", "records", "null_key", "payload_bytes", share.alias("share"),
+                           F.col("t.key").alias("top_key"), (-F.col("t.neg")).alias("top_key_records"))
 
 
 def redeliveries(records: DataFrame) -> DataFrame:

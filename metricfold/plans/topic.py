@@ -26,23 +26,27 @@ def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_records(decode_payloads(point_messages(spark, data_dir)))
 
 
-def topic_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_points(spark: SparkSession, data_dir: str, on_error: str = "skip") -> DataFrame:
     """Accepted points of distinct records, with record coordinates and payload.
 
     Repeats go after decoding, so only the columns that a job uses are shuffled.
+    ``on_error="fail"`` stops the job on the first rejected record.
     """
-    return distinct_records(accepted_points(decode_payloads(point_messages(spark, data_dir))))
+    return distinct_records(accepted_points(decode_payloads(point_messages(spark, data_dir)), on_error))
 
 
-def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_messages(spark: SparkSession, data_dir: str, on_error: str = "skip") -> DataFrame:
     """Typed points decoded from the topic, one per accepted record."""
-    return reports.flat_points(topic_points(spark, data_dir))
+    return reports.flat_points(topic_points(spark, data_dir, on_error))
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rejected record with its reason and its bytes unchanged."""
-    rej = distinct_records(rejected_records(decode_payloads(point_messages(spark, data_dir))))
-    return rej.select("partition", "offset", "broker_time", "key", "payload", "reason")
+    """The quarantine table: every rejected record with its reason and its bytes unchanged."""
+    rejected = distinct_records(rejected_records(decode_payloads(point_messages(spark, data_dir))))
+    rejected = rejected.select("partition", "offset", "broker_time", "key", "payload", "reason")
+    table = new_work_dir(spark, "quarantine")
+    rejected.write.parquet(table)
+    return spark.read.schema(rejected.schema).parquet(table)
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +58,8 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.partition_balance(distinct_records(point_messages(spark, data_dir)))
+    records = point_messages(spark, data_dir).select("partition", "offset", "key", F.length("value").alias("value_bytes"))
+    return reports.partition_balance(distinct_records(records))
 
 
 def broker_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:

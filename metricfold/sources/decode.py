@@ -121,8 +121,18 @@ def distinct_records(records: DataFrame, id_cols=("partition", "offset")) -> Dat
     return records.dropDuplicates(list(id_cols))
 
 
-def accepted_points(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("reason").isNull())
+def accepted_points(decoded: DataFrame, on_error: str = "skip") -> DataFrame:
+    """The records that could be decoded.
+
+    Others are left out, or stop the job if ``on_error`` is ``"fail"``.
+    """
+    if on_error not in ("skip", "fail"):
+        raise ValueError(f"on_error is 'skip' or 'fail', not {on_error!r}")
+    accepted = F.col("reason").isNull()
+    if on_error == "fail":
+        accepted = F.when(accepted, True).otherwise(
+            F.raise_error(F.concat(F.lit("undecodable record: "), "reason")).cast("boolean"))
+    return decoded.where(accepted)
 
 
 def rejected_records(decoded: DataFrame) -> DataFrame:
