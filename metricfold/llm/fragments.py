@@ -60,14 +60,20 @@ def class_counts(docs: DataFrame, features: Callable[[pa.Array], tuple[list[np.n
         sizes = [np.frombuffer(x.as_py(), np.uint32) for x in table["sizes"]]
         keys = np.concatenate([np.repeat(np.frombuffer(k.as_py(), np.uint32)[::2], s)
                                for k, s in zip(table["keys"], sizes, strict=True)])
-        order = np.argsort(hashes.astype(np.uint64) << np.uint64(32) | keys)
-        new = np.diff(hashes[order], prepend=0) != 0
-        new[:1] = True
+        both = hashes.astype(np.uint64)
+        both <<= np.uint64(32)
+        both |= keys
+        order = np.argsort(both)
+        del both
+        hashes, keys = hashes[order], keys[order]
+        new = np.ones(len(order), bool)
+        new[1:] = hashes[1:] != hashes[:-1]
         other = new.copy()
-        other[1:] |= np.diff(keys[order]) != 0
-        classes = np.add.reduceat(other.astype(np.int64), np.flatnonzero(new)) if len(order) else np.zeros(0, np.int64)
-        counts = np.zeros(len(hashes), np.uint8)
-        counts[order] = np.minimum(classes, 255)[np.cumsum(new) - 1]
+        other[1:] |= keys[1:] != keys[:-1]
+        firsts = np.flatnonzero(new)
+        classes = np.add.reduceat(other, firsts, dtype=np.int64) if len(order) else np.zeros(0, np.int64)
+        counts = np.zeros(len(order), np.uint8)
+        counts[order] = np.repeat(np.minimum(classes, 255).astype(np.uint8), np.diff(firsts, append=len(order)))
         bounds = np.cumsum([0] + [int(s.sum()) for s in sizes])
         parts = [counts[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         at = table.schema.get_field_index("hashes")
