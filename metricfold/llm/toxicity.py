@@ -4,9 +4,9 @@ Words are hashed into embedding rows, once whole and once by their first
 letters, which ties inflected forms together.  Filters of several widths slide
 over the words and keep their highest response in the text; a linear layer
 makes the score.  The network is trained in numpy on a bounded sample of
-labelled documents.  A threshold is then chosen for each language, told by the
-accented letters of the text alone, and shifted into the score, so that one cut
-fits all languages.
+labelled documents.  All labelled documents are then scored to choose a
+threshold for each language, told by the accented letters of the text alone.
+It is shifted into the score, so that one cut fits all languages.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
@@ -26,6 +27,7 @@ from metricfold.llm.tables import text_blocks, text_buffer
 ROWS = 1 << 17  # embedding rows; row 0 is the empty word
 WIDTHS = (1, 2, 3)
 CUT = 0.3  # documents scored at or above this are toxic
+_LEVELS = 64  # steps of a logit in which scored texts are counted
 _STRIP = ".,;:!?\"'()[]{}|*&$%#-_~<>/\\"
 #: Lower-case accented letters that are typical of each language.
 _LETTERS = ("", "äöüß", "àâçèéêëîïôùûœ", "ñáíóú")
@@ -105,18 +107,28 @@ class TextNetwork:
         highest = np.maximum.reduceat(self.responses(index, rows), bounds[:-1], axis=0)
         return np.maximum(highest + self.bias[:-1], 0) @ self.output + self.bias[-1]
 
+    def levels(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Unshifted logits in whole steps, and languages."""
+        index, rows, bounds, language = word_rows(texts)
+        return np.rint(np.clip(self.logits(index, rows, bounds), -30, 30) * _LEVELS).astype(np.int32), language
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         index, rows, bounds, language = word_rows(texts)
         return 1 / (1 + np.exp(-np.clip(self.logits(index, rows, bounds) + self.shift[language], -30, 30)))
 
 
+def held_back(count: int) -> np.ndarray:
+    """Which of the texts given to :func:`train` it doesn't fit to: every fifth."""
+    return np.arange(count) % 5 == 4
+
+
 def train(documents: list[np.ndarray], labels: np.ndarray, languages: np.ndarray, dimensions: int = 12,
           per_width: int = 6, epochs: int = 5, least_steps: int = 300, batch: int = 64, rate: float = 0.05,
           seed: int = 5) -> TextNetwork:
     """Fit a network to texts given as arrays of row pairs, with Adagrad.
 
-    Every fifth text is held back to choose the thresholds.  With one class
-    only, every text scores near 0.
+    The texts held back choose the thresholds.  With one class only, every text
+    scores near 0.
     """
     rng = np.random.default_rng(seed)
     count = per_width * len(WIDTHS)
@@ -126,7 +138,7 @@ def train(documents: list[np.ndarray], labels: np.ndarray, languages: np.ndarray
     if len(set(labels.tolist())) < 2:
         net.embeddings[:] = 0
         return net
-    held = np.arange(len(labels)) % 5 == 4
+    held = held_back(len(labels))
     fit = np.flatnonzero(~held)
     # The first dimension starts as the word's log-odds of being in a toxic text.
     seen = np.ones((2, ROWS))
@@ -178,37 +190,40 @@ def train(documents: list[np.ndarray], labels: np.ndarray, languages: np.ndarray
             step(net.embeddings, sizes[0], total, where)
     logits = np.array([net.logits(np.arange(len(documents[k])), documents[k], np.array([0, len(documents[k])]))[0]
                        for k in np.flatnonzero(held)])
-    net.shift = np.log(CUT / (1 - CUT)) - thresholds(logits, labels[held], languages[held])
+    net.shift = np.log(CUT / (1 - CUT)) - thresholds(logits, np.eye(2)[labels[held]], languages[held])
     return net
 
 
-def thresholds(logits: np.ndarray, labels: np.ndarray, languages: np.ndarray, least: int = 20) -> np.ndarray:
+def thresholds(logits: np.ndarray, counts: np.ndarray, languages: np.ndarray, least: int = 20,
+               weights: tuple[float, float] = (1.0, 1.0)) -> np.ndarray:
     """The logit that best parts the classes (highest F1), for each language.
 
-    A language with fewer than ``least`` texts of either class takes the common one.
+    ``counts`` has the clean and the toxic texts at each logit; one text of a
+    class stands for ``weights`` of them.  A language with fewer than ``least``
+    texts of either class takes the common threshold.
     """
 
     def best(own: np.ndarray) -> float:
-        order = np.argsort(-logits[own])
-        ranked, hits = logits[own][order], np.cumsum(labels[own][order])
-        if not len(ranked) or not hits[-1]:
+        falling, at = np.unique(-logits[own], return_inverse=True)
+        clean, toxic = (np.cumsum(np.bincount(at, counts[own, c] * weights[c], len(falling))) for c in (0, 1))
+        if not len(falling) or not toxic[-1]:
             return 0.0
-        k = int(np.argmax(2 * hits / (np.arange(1, len(hits) + 1) + hits[-1])))
-        return float((ranked[k] + ranked[min(k + 1, len(ranked) - 1)]) / 2)
+        k = int(np.argmax(2 * toxic / (clean + toxic + toxic[-1])))
+        return -float((falling[k] + falling[min(k + 1, len(falling) - 1)]) / 2)
 
-    common = best(np.ones(len(labels), bool))
+    common = best(np.ones(len(logits), bool))
     result = []
     for language in range(len(_LETTERS)):
         own = languages == language
-        enough = min((labels[own] == c).sum() for c in (0, 1)) >= least
-        result.append(best(own) if enough else common)
+        result.append(best(own) if counts[own].sum(axis=0).min() >= least else common)
     return np.array(result)
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: int = 8000) -> TextNetwork:
     """Train on at most ``sample`` labelled documents, half of each class at most.
 
-    The sample is chosen by a hash of the id, so reruns agree.
+    The sample is chosen by a hash of the id, so reruns agree.  The thresholds
+    come from all labelled documents that the network wasn't fitted to.
     """
     known = labels.filter(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).cast("int").alias("label"))
     pick = lambda c: known.filter(F.col("label") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 2)
@@ -224,7 +239,39 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, label: str = "toxic", samp
     found = (docs.select("doc_id", "text").join(chosen, "doc_id")
              .mapInArrow(rows_of, "doc_id long, label int, language int, words binary").toArrow().sort_by("doc_id"))
     texts = [np.frombuffer(w, np.int32).reshape(-1, 2) for w in found["words"].to_pylist()]
-    return train(texts, found["label"].to_numpy(), found["language"].to_numpy())
+    network = train(texts, found["label"].to_numpy(), found["language"].to_numpy())
+    if len(found["label"].unique()) == 2:
+        fitted = found["doc_id"].filter(pa.array(~held_back(len(found)))).combine_chunks()
+        set_thresholds(network, docs, known, fitted)
+    return network
+
+
+def set_thresholds(network: TextNetwork, docs: DataFrame, known: DataFrame, fitted: pa.Array) -> None:
+    """Choose the thresholds from all documents in ``known`` (doc_id, label) but the ``fitted`` ids.
+
+    The fitted ones hold more of the rare class than the others, so each class
+    is weighed up to its share of all labelled documents.  Documents are scored
+    where they lie, and only their levels are joined to the labels.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((network, fitted))  # of a bounded size
+
+    def levels_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer, seen = shared.value
+        for batch in text_blocks(batches):
+            level, language = scorer.levels(batch.column("text"))
+            yield pa.record_batch([batch.column("doc_id"), pc.is_in(batch.column("doc_id"), value_set=seen), pa.array(level),
+                                   pa.array(language, pa.int32())], ["doc_id", "fitted", "level", "language"])
+
+    levels = docs.select("doc_id", "text").mapInArrow(levels_of, "doc_id long, fitted boolean, level int, language int")
+    count = lambda c: F.count_if(F.col("label") == c).cast("double")
+    found = (levels.join(known, "doc_id").groupBy("fitted", "language", "level")
+             .agg(count(0).alias("clean"), count(1).alias("toxic")).toArrow())  # bounded by the number of levels
+    counts = np.stack([found["clean"].to_numpy(), found["toxic"].to_numpy()], axis=1)
+    new = ~found["fitted"].to_numpy()
+    if counts[new].sum(axis=0).all():
+        cuts = thresholds(found["level"].to_numpy()[new] / _LEVELS, counts[new], found["language"].to_numpy()[new],
+                          weights=tuple(counts.sum(axis=0) / counts[new].sum(axis=0)))
+        network.shift = np.log(CUT / (1 - CUT)) - cuts
 
 
 def score_texts(docs: DataFrame, network: TextNetwork) -> DataFrame:

@@ -112,6 +112,18 @@ def test_network_learns_words():
     assert ((scores[:-2] >= toxicity.CUT) == labels[300:]).mean() > 0.95 and np.isfinite(scores).all()
 
 
+def test_thresholds_follow_all_labels(spark):
+    rng = random.Random(3)
+    # "grumble" stands for an insult that half of the toxic texts hold, "mutter" for a word that all of them
+    # and a third of the clean ones hold.  One text in ten is toxic, so "mutter" alone must not decide.
+    rows = [(k, " ".join(rng.choices(WORDS, k=30) + ["mutter"] * (k % 10 == 0 or k % 3 == 0) + ["grumble"] * (k % 20 == 0)),
+             int(k % 10 == 0)) for k in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    network = toxicity.fit_on_labels(table.drop("toxic"), table.drop("text"), sample=400)
+    scored = toxicity.score_texts(table, network).filter("predicted = 1").collect()
+    assert len(scored) > 100 and sum(r.toxic for r in scored) > 0.9 * len(scored)
+
+
 @needs_tokenizer
 def test_tokens_survive_packing_files_and_counts(spark, docs):
     tokenizer = Tokenizer.from_file(BYTE_LEVEL)
