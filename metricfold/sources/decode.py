@@ -18,7 +18,7 @@ does:
 A record that cannot be decoded gets the first reason that applies, in this
 order: ``null_payload`` (SQL null or JSON ``null``), ``malformed`` (invalid
 UTF-8, bad syntax or not an object), ``unknown_field``, ``bad_type``,
-``bad_time`` (outside 0..253402300799 after truncation).  Accepted records
+``bad_time`` (after truncation below 0 or above the latest time allowed).  Accepted records
 have a null reason.
 
 Parsing keeps the last of repeated object keys, which requires
@@ -52,13 +52,15 @@ def _number_ok(v: Column, kind: Column) -> Column:
             | ((kind == "STRING") & F.try_variant_get(v, "$", "double").isNotNull()))
 
 
-def decode_payloads(records: DataFrame, payload_col: str = "value") -> DataFrame:
+def decode_payloads(records: DataFrame, payload_col: str = "value",
+                    latest_s: int = MAX_EPOCH_SECONDS) -> DataFrame:
     """Add ``reason, metric, tag_entries, timestamp, value`` to raw records.
 
     The payload column is renamed ``payload``; every other input column is
     kept.  Decoded columns are null for rejected records.  Each payload is
     parsed once and each field's type is looked up once; the intermediate
     columns keep Catalyst from repeating that work per reference.
+    ``latest_s`` is the latest event time accepted; by default the year 9999 ends it.
     """
     records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     keep = [c if c != payload_col else "payload" for c in records.columns]
@@ -87,7 +89,7 @@ def decode_payloads(records: DataFrame, payload_col: str = "value") -> DataFrame
 
     ts_missing = ft.isNull() | (kt == "VOID")
     timestamp = F.when(ts_missing, F.lit(0).cast("bigint")).otherwise(ts_dec.cast("bigint"))
-    bad_time = (~ts_missing & ts_dec.isNull()) | (timestamp < 0) | (timestamp > MAX_EPOCH_SECONDS)
+    bad_time = (~ts_missing & ts_dec.isNull()) | (timestamp < 0) | (timestamp > min(latest_s, MAX_EPOCH_SECONDS))
 
     reason = (F.when(F.col("payload").isNull(), "null_payload")
               .when(~F.col("_utf8") | F.col("_v").isNull(), "malformed")
