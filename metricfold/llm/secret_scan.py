@@ -3,8 +3,8 @@
 Patterns find candidates: assigned passwords and tokens, access keys, long hex
 runs, and bare tokens that mix letters and digits.  Each candidate value is
 hashed and counted over the whole corpus by distinct repositories and owners.
-A value that many owners hold is a copied example; one that few hold looks like
-a live credential.  Bare tokens are reported only when they look live, since
+A value that many owners or many repositories hold is a copied example; one that
+few hold looks like a live credential.  Bare tokens are reported only when they look live, since
 only their ownership tells them from harmless identifiers.
 
 Built-in expressions only; values are counted per owner before they are
@@ -70,12 +70,13 @@ def owner_counts(found: DataFrame, repository: str, owner: str) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source",
-                 example_owners: int = 4) -> DataFrame:
+                 example_owners: int = 4, example_repositories: int = 20) -> DataFrame:
     """(doc_id, text_key, secrets) of each distinct document that holds a secret.
 
     ``text_key`` is the text's 64-bit hash, so that repeated ids with different
-    texts stay apart.  A secret has start and end in code points, kind, and
-    ``live``, false if at least ``example_owners`` owners hold its value.
+    texts stay apart.  A secret has start and end in code points, kind, the
+    number of repositories and owners that hold its value, and ``live``, false
+    if these are at least ``example_repositories`` or ``example_owners``.
     Null and empty texts hold none; a null owner counts as one owner.
     """
     found = (candidates(docs.select("doc_id", "text", F.col(repository).alias("_repo"), F.col(owner).alias("_own")))
@@ -84,9 +85,10 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     found = staged(found, "candidates")  # counted and then judged, but searched for once
     counts = owner_counts(found, "_repo", "_own")
     spans = found.select("doc_id", "text_key", "candidates").distinct().select("doc_id", "text_key", F.inline("candidates"))
-    judged = spans.join(counts, "value").withColumn("live", F.col("owners") < example_owners)
+    judged = spans.join(counts, "value").withColumn(
+        "live", (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories))
     kept = judged.filter((F.col("kind") != "bare") | F.col("live"))
-    span = F.struct("start", "rank", "kind", "end", "live")
+    span = F.struct("start", "rank", "kind", "end", "live", "repositories", "owners")
     return kept.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_list(span)).alias("secrets"))
 
 

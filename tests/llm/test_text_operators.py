@@ -100,6 +100,15 @@ def test_secrets_are_found_judged_and_redacted(spark):
     assert out[10].text is None and out[11].spans == ""
 
 
+def test_values_in_many_documents_of_one_owner_are_examples(spark):
+    # Invented identifiers.
+    common, rare = "build-7f3kq9x2m4c8v1n6-stamp", "key-5h2jw8r4t6y1p3z9-private"
+    rows = [(k, f"see {common} here", "one") for k in range(30)] + [(40, f"see {rare} here", "one")]
+    found = secret_scan.with_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    spans = {r.doc_id: [(s.kind, s.live, s.repositories, s.owners) for s in r.secrets] for r in found.collect()}
+    assert spans == {**{k: [] for k in range(30)}, 40: [("bare", True, 1, 1)]}
+
+
 def test_network_learns_words():
     rng = random.Random(2)
     # "grumble" stands for an insult.
