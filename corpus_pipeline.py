@@ -40,11 +40,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the mix takes, each as often as it is taken, in random order by shard.
 
-    Where a source's quota ends inside a document, the text ends there too.
+    Where a source's quota ends inside a document, that document is taken or left
+    whole.  Its text is cut only if it is so large a part of the source that the
+    mix would miss the source's target by more than a tenth.
     """
     keyed = docs.withColumn("_text", F.xxhash64("text"))
     sized = staged(keyed.select("doc_id", "_text", "source", mixing.word_count(F.col("text")).alias("size")), "sizes")
-    taken = staged(mixing.take_words(sized), "quotas")
+    taken = staged(mixing.take_words(sized, slack=0.1), "quotas")
     copies = (mixing.mix_sources(taken).groupBy("doc_id", "_text", "size")
               .agg(F.collect_list(F.struct("shard", "shard_order", "words")).alias("_copies"))
               .withColumnsRenamed({"doc_id": "_doc_id", "_text": "_text_key", "size": "_size"}))

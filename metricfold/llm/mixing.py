@@ -53,13 +53,16 @@ def source_targets(sized: DataFrame, weights: Sequence[float], share: float, mos
 
 
 def take_words(sized: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
-               most: float = 2.0, seed: int = 17) -> DataFrame:
+               most: float = 2.0, seed: int = 17, slack: float = 0.0) -> DataFrame:
     """``sized`` with the words that the mix takes of each document.
 
     Needs ``doc_id``, ``source`` and ``size``.  Adds source_no, source_size,
     target, and ``copies``: for each time the document is taken, the words taken
     (all but for the last one of a source) and the place in the source's quota.
     The same rows give the same result on every run; repeated rows each count.
+
+    The last one is taken or left whole, whichever is nearer to the target, if
+    that misses the target by at most ``slack`` times the target.
     """
     order = F.xxhash64(F.lit(seed), "doc_id", "size")
     rows = sized.withColumn("_order", order).withColumn("_bucket", F.pmod(F.shiftright("_order", 20), F.lit(_BUCKETS)))
@@ -74,9 +77,15 @@ def take_words(sized: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
               .join(starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_bucket") == F.col("_start_bucket")))
               .withColumn("_place", F.col("_place") + F.col("_before")))
     quota = F.round("target").cast("long")
+
+    def nearest(words: Column) -> Column:
+        rest = F.col("size") - words
+        whole = (words > 0) & (F.least(words, rest) <= slack * F.col("target"))
+        return F.when(whole, F.when(words >= rest, F.col("size")).otherwise(0)).otherwise(words)
+
     copies = F.transform(F.sequence(F.lit(0), F.lit(int(-(-most // 1)) - 1)), lambda n: F.struct(
         (n * F.col("source_size") + F.col("_place")).alias("place"),
-        F.least(F.col("size"), quota - n * F.col("source_size") - F.col("_place")).alias("words")))
+        nearest(F.least(F.col("size"), quota - n * F.col("source_size") - F.col("_place"))).alias("words")))
     return (placed.withColumn("copies", F.filter(copies, lambda c: c["words"] > 0))
             .drop("_order", "_bucket", "_place", "_before", "_source", "_start_bucket"))
 

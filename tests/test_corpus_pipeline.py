@@ -1,0 +1,23 @@
+"""The corpus pipeline's stages on small rows made up for the tests."""
+
+from __future__ import annotations
+
+import corpus_pipeline
+
+
+def test_mix_keeps_texts_whole(spark):
+    # Every source has documents of 1 to 40 words and a quota that ends inside one of them.
+    rows = [(100 * s + n, " ".join(f"w{n}x{k}" for k in range(n)), f"s{s}", 0) for s in range(6) for n in range(1, 41)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    texts = {r[0]: r[1] for r in rows}
+    assert mixed and all(r.text == texts[r.doc_id] for r in mixed)
+    words = sum(len(r.text.split()) for r in mixed)
+    assert abs(words - 1.5 * 6 * 820) <= 6 * 20
+
+
+def test_mix_cuts_a_text_that_is_most_of_its_source(spark):
+    rows = [(s, " ".join(f"w{k}" for k in range(1000)), f"s{s}", 0) for s in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    words = sum(len(r.text.split()) for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
+    assert abs(words - 4500) <= 3
