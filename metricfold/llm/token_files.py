@@ -27,42 +27,46 @@ from metricfold.llm.tokens import spread, word_encoder
 #: document in symbols.  Numbers are little-endian, 32-bit but for doc_ids.
 SHARD_SCHEMA = ("part long, shard long, before long, n_ids long, base long, pairs binary, sizes binary, "
                 "symbols binary, wide boolean, stops binary, doc_ids array<long>")
-_SLOTS = 18  # bits of the pair table
+_SLOTS = 18  # bits of the table that marks chosen pairs
 
 
-def build_grammar(ids: np.ndarray, last: np.ndarray, base: int, rounds: int = 4,
-                  per_round: int = 3000, least: int = 24) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def build_grammar(ids: np.ndarray, last: np.ndarray, base: int, per_round: int = 3000,
+                  least: int = 24) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Compressed symbols, their document-end marks, and the pair behind each new symbol.
 
     Each round counts all neighbouring pairs within documents and replaces the
-    most frequent ones, leftmost first where two overlap.
+    most frequent ones, leftmost first where two overlap, until no pair occurs
+    ``least`` times.
     """
     symbols, pairs = ids.astype(np.uint32), np.zeros((0, 2), np.uint32)
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
+    slots = lambda codes: (codes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOTS)).astype(np.int32)
+    while len(symbols) > 1:
         codes = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        slots = (codes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _SLOTS)).astype(np.int32)
-        owner = np.zeros(1 << _SLOTS, np.uint64)
-        owner[slots] = codes  # one pair per slot is counted; others wait for a later round
-        counted = (owner[slots] == codes) & ~last[:-1]
-        counts = np.bincount(slots[counted], minlength=1 << _SLOTS)
-        chosen = np.argpartition(counts, -per_round)[-per_round:]
-        chosen = np.sort(chosen[counts[chosen] >= least])
-        if not len(chosen):
+        ranked = np.sort(codes[~last[:-1]])
+        firsts = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])[:len(ranked)])
+        counts = np.diff(firsts, append=len(ranked))
+        often = np.flatnonzero(counts >= least)
+        if not len(often):
             break
-        names = np.full(1 << _SLOTS, -1, np.int32)
-        names[chosen] = base + len(pairs) + np.arange(len(chosen))
-        at = np.flatnonzero(counted & (names[slots] >= 0))
+        if len(often) > per_round:
+            often = np.sort(often[np.argpartition(counts[often], -per_round)[-per_round:]])
+        chosen = ranked[firsts[often]]
+        marked = np.zeros(1 << _SLOTS, bool)  # most other pairs are told from the chosen ones by their slot
+        marked[slots(chosen)] = True
+        at = np.flatnonzero(marked[slots(codes)] & ~last[:-1])
+        rules = np.minimum(np.searchsorted(chosen, codes[at]), len(chosen) - 1)
+        same = chosen[rules] == codes[at]
+        at, rules = at[same], rules[same]
         heads = np.flatnonzero(np.diff(at, prepend=-2) != 1)
-        at = at[(np.arange(len(at)) - np.repeat(heads, np.diff(heads, append=len(at)))) % 2 == 0]
-        symbols[at] = names[slots[at]]
+        free = (np.arange(len(at)) - np.repeat(heads, np.diff(heads, append=len(at)))) % 2 == 0
+        at, rules = at[free], rules[free]
+        symbols[at] = base + len(pairs) + rules
         last = last.copy()
         last[at] = last[at + 1]
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         symbols, last = symbols[keep], last[keep]
-        pairs = np.concatenate([pairs, np.stack([owner[chosen] >> np.uint64(32), owner[chosen] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)])
+        pairs = np.concatenate([pairs, np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)])
     return symbols, last, pairs
 
 
