@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricfold.llm import jaccard_join, mixing, packing, passage_dedup, secret_scan, token_counts, token_files, toxicity, vector_dedup, vector_search
+from metricfold.llm import (importance, jaccard_join, license_scan, mixing, packing, passage_dedup, secret_scan, token_counts,
+                            token_files, toxicity, vector_dedup, vector_search)
 from metricfold.llm.tables import documents, staged
 from metricfold.llm.vectors import usable
 from metricfold.session import new_work_dir
@@ -96,3 +97,13 @@ def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is left without passages of earlier documents."""
     return passage_dedup.remove_repeats(documents(spark, data_dir), with_text=False)
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    return license_scan.scan_licenses(documents(spark, data_dir))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights of all documents by their likeness to the benchmark, and the rank of the twentieth that is drawn."""
+    return importance.resample(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
