@@ -52,8 +52,14 @@ def _number_ok(v: Column, kind: Column) -> Column:
             | ((kind == "STRING") & F.try_variant_get(v, "$", "double").isNotNull()))
 
 
+def _quoted_numbers(text: Column) -> Column:
+    """JSON text with every number in quotes, so that it is read as written: ``1.50`` stays ``1.50``."""
+    before = r'((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    return F.regexp_replace(text, before + "(-?[0-9][0-9.eE+-]*+)", '$1"$2"')
+
+
 def decode_payloads(records: DataFrame, payload_col: str = "value",
-                    latest_s: int = MAX_EPOCH_SECONDS) -> DataFrame:
+                    latest_s: int = MAX_EPOCH_SECONDS, repair: bool = False) -> DataFrame:
     """Add ``reason, metric, tag_entries, timestamp, value`` to raw records.
 
     The payload column is renamed ``payload``; every other input column is
@@ -61,6 +67,8 @@ def decode_payloads(records: DataFrame, payload_col: str = "value",
     parsed once and each field's type is looked up once; the intermediate
     columns keep Catalyst from repeating that work per reference.
     ``latest_s`` is the latest event time accepted; by default the year 9999 ends it.
+    With ``repair``, unknown fields are ignored, and event times after the
+    year 9999 are taken as milliseconds and rounded down to seconds.
     """
     records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     keep = [c if c != payload_col else "payload" for c in records.columns]
@@ -75,7 +83,12 @@ def decode_payloads(records: DataFrame, payload_col: str = "value",
     df = df.select("*", *[F.schema_of_variant(F.col(f"_f_{f}")).alias(f"_k_{f}")
                           for f in ("value", "timestamp", "metric", "tags")],
                    F.try_variant_get(F.col("_f_tags"), "$", "map<string,variant>").alias("_tm"),
-                   F.try_variant_get(F.col("_f_timestamp"), "$", "decimal(38,24)").alias("_ts"))
+                   F.try_variant_get(F.col("_f_timestamp"), "$", "decimal(38,22)" if repair else "decimal(38,24)").alias("_ts"))
+    df = df.withColumn("_tk", F.transform(F.map_values("_tm"), F.schema_of_variant))
+    # Parsed numbers lose how they were written.  Few records have any in names or tags; only those are parsed again.
+    numbers = _is_number(F.col("_k_metric")) | F.exists("_tk", _is_number)
+    df = df.withColumn("_w", F.when(numbers, F.try_variant_get(F.try_parse_json(_quoted_numbers(text)), "$", "map<string,variant>")))
+    df = df.withColumn("_wt", F.try_variant_get(F.col("_w")["tags"], "$", "map<string,variant>"))
     fv, ft, fm, fg = (F.col(f"_f_{f}") for f in ("value", "timestamp", "metric", "tags"))
     kv, kt, km, kg = (F.col(f"_k_{f}") for f in ("value", "timestamp", "metric", "tags"))
     tag_map, ts_dec = F.col("_tm"), F.col("_ts")
@@ -83,26 +96,28 @@ def decode_payloads(records: DataFrame, payload_col: str = "value",
     tags_absent = fg.isNull() | (kg == "VOID")
     bad_tags = ~tags_absent & (
         ~kg.startswith("OBJECT")
-        | F.exists(F.map_values(tag_map), lambda x: _is_container(F.schema_of_variant(x))))
+        | F.exists("_tk", _is_container))
     bad_type = (~_number_ok(fv, kv) | ~_number_ok(ft, kt) | (fm.isNotNull() & _is_container(km))
                 | bad_tags)
 
     ts_missing = ft.isNull() | (kt == "VOID")
     timestamp = F.when(ts_missing, F.lit(0).cast("bigint")).otherwise(ts_dec.cast("bigint"))
+    if repair:
+        timestamp = F.when(timestamp > MAX_EPOCH_SECONDS, F.floor(timestamp / 1000)).otherwise(timestamp)
     bad_time = (~ts_missing & ts_dec.isNull()) | (timestamp < 0) | (timestamp > min(latest_s, MAX_EPOCH_SECONDS))
 
     reason = (F.when(F.col("payload").isNull(), "null_payload")
               .when(~F.col("_utf8") | F.col("_v").isNull(), "malformed")
               .when(F.is_variant_null(F.col("_v")), "null_payload")
               .when(m.isNull(), "malformed")
-              .when(F.col("_unknown"), "unknown_field")
+              .when(F.lit(not repair) & F.col("_unknown"), "unknown_field")
               .when(bad_type, "bad_type")
               .when(bad_time, "bad_time"))
 
     value = F.when(fv.isNull() | (kv == "VOID"), F.lit(0.0)).otherwise(F.try_variant_get(fv, "$", "double"))
     metric = F.when(fm.isNull() | (km == "VOID"), F.lit(None).cast("string")) \
-        .otherwise(F.try_variant_get(fm, "$", "string"))
-    kept_tags = F.map_filter(tag_map, lambda k, x: ~F.is_variant_null(x))
+        .otherwise(F.try_variant_get(F.coalesce(F.col("_w")["metric"], fm), "$", "string"))
+    kept_tags = F.map_filter(F.coalesce("_wt", tag_map), lambda k, x: ~F.is_variant_null(x))
     text_tags = F.transform_values(kept_tags, lambda k, x: F.try_variant_get(x, "$", "string"))
     entries = F.when(tags_absent, F.lit(None)).otherwise(F.sort_array(F.map_entries(text_tags)))
 

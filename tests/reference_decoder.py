@@ -14,6 +14,10 @@ FIELDS = {"metric", "tags", "timestamp", "value", "stats"}
 MAX_TS = 253402300799
 
 
+class Number(str):
+    """A number as it is written in the payload."""
+
+
 def _num_text_ok(s: str) -> bool:
     try:
         float(s.strip())
@@ -27,17 +31,13 @@ def _number_ok(x) -> bool:
         return True
     if isinstance(x, bool):
         return False
-    if isinstance(x, (int, float)):
-        return True
-    return isinstance(x, str) and _num_text_ok(x)
+    return isinstance(x, (str, float)) and _num_text_ok(str(x))
 
 
 def _text(x) -> str:
     if isinstance(x, bool):
         return "true" if x else "false"
-    if isinstance(x, str):
-        return x
-    return json.dumps(x)
+    return str(x)
 
 
 def decode(payload: bytes | None):
@@ -46,7 +46,7 @@ def decode(payload: bytes | None):
         return ("null_payload", None, None, None, None)
     try:
         text = payload.decode("utf-8")
-        doc = json.loads(text)
+        doc = json.loads(text, parse_int=Number, parse_float=Number)
     except (UnicodeDecodeError, ValueError):
         return ("malformed", None, None, None, None)
     if doc is None:

@@ -22,6 +22,9 @@ CASES = [
     (b'{"tags":{"b":true,"a":1,"c":null}}', (None, None, [("a", "1"), ("b", "true")], 0, 0.0)),
     (b'{"tags":{"a":"1","a":"2"}}', (None, None, [("a", "2")], 0, 0.0)),
     (b'{"tags":{}}', (None, None, [], 0, 0.0)),
+    (b'{"metric":1.50,"value":1.50,"tags":{"a":1e3,"b":-0.0,"c":"x: 1.0 \\"2.0","2.0":true,"a":1.0}}',
+     (None, "1.50", [("2.0", "true"), ("a", "1.0"), ("b", "-0.0"), ("c", 'x: 1.0 "2.0')], 0, 1.5)),
+    (b'{"metric" : -1E+05 , "tags":{"n":12345678901234567890123}}', (None, "-1E+05", [("n", "12345678901234567890123")], 0, 0.0)),
     (b'{"value":2,"timestamp":5,"stats":{"count":9}}', (None, None, None, 5, 2.0)),
     (b'{"value":"NaN","timestamp":-0.5}', (None, None, None, 0, float("nan"))),
     (b'{"metric":"\\u00e9t\\u00e9","value":5.623e-01}', (None, "été", None, 0, 0.5623)),
