@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricfold.functions.series import tags_json
+from metricfold.functions.timecols import window_start_ms, window_start_s
+from metricfold.operators.downsample import stat_aggs, with_avg
 from metricfold.operators.quantiles import nearest_rank
-from metricfold.schemas import DEFAULT_RETENTION_SECONDS
+from metricfold.operators.running import running_aggregates
+from metricfold.schemas import DEFAULT_RETENTION_SECONDS, DEFAULT_WINDOW_SECONDS
 from metricfold.session import shared_dir
 
 ARRIVAL_ORDER = ("broker_time", "partition", "offset")
@@ -105,3 +108,34 @@ def flat_points(points: DataFrame) -> DataFrame:
     """Decoded points with tags as JSON text, as the decoder's typed output."""
     return points.select("partition", "offset", "broker_time", "metric",
                          tags_json(F.col("tag_entries")).alias("tags_json"), "timestamp", "value")
+
+
+def late_messages(points: DataFrame, retention_s: int = DEFAULT_RETENTION_SECONDS,
+                  size_s: int = DEFAULT_WINDOW_SECONDS, chunk_s: int = 60) -> DataFrame:
+    """Points whose window a ``retention_s`` lateness allowance has closed when they arrive.
+
+    ``max_seen`` is the largest event time among the points that arrived before,
+    over all series and partitions.  The running maximum takes the point
+    itself in, which changes nothing for a late one.  It is computed for each
+    ``chunk_s`` seconds of broker time and carried over between them.
+    """
+    chunk = F.floor(F.unix_micros("broker_time") / F.lit(chunk_s * 1_000_000))
+    seen = running_aggregates(points, [], ARRIVAL_ORDER, chunk, {"max_seen": ("max", F.col("timestamp"))})
+    late = seen.where(window_start_s(F.col("timestamp"), size_s) + size_s <= F.col("max_seen") - retention_s)
+    return late.select("partition", "offset", "broker_time", "metric", tags_json(F.col("tag_entries")).alias("tags_json"),
+                       "timestamp", "max_seen", (F.col("max_seen") - F.col("timestamp")).alias("lateness_s"))
+
+
+def repaired_windows(accepted: DataFrame, repaired: DataFrame, size_s: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """Statistics of the windows that repaired points belong to, over accepted and repaired ones together.
+
+    All points take part in one aggregation, which reduces them before they are
+    shuffled; looking up the touched windows first would shuffle every point.
+    """
+    columns = ["metric", "tag_entries", "timestamp", "value", *ARRIVAL_ORDER]
+    points = accepted.select(*columns, F.lit(0).alias("repaired")).unionByName(repaired.select(*columns, F.lit(1).alias("repaired")))
+    points = points.withColumn("start_ms", window_start_ms(F.col("timestamp"), size_s))
+    stats = points.groupBy("metric", "tag_entries", "start_ms").agg(
+        F.sum("repaired").alias("repaired"), *stat_aggs(F.col("value"), arrival_order())).where("repaired > 0")
+    stats = with_avg(stats.withColumn("end_ms", F.col("start_ms") + size_s * 1000))
+    return stats.select("metric", "tag_entries", "start_ms", "end_ms", "repaired", "count", "sum", "max", "min", "last", "avg")

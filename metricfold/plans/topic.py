@@ -8,6 +8,8 @@ records unless a job says otherwise.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,3 +106,41 @@ def json_rollup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     records.write.partitionBy("topic").parquet(out)
     written = spark.read.parquet(out)
     return written.select("topic", F.col("key").alias("key_json"), F.col("value").alias("value_json"))
+
+
+def late_messages_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points that a lateness allowance of 5000 s would discard, in the order in which they arrived."""
+    return reports.late_messages(topic_points(spark, data_dir))
+
+
+@dataclass
+class Repairs:
+    """Where a repair run keeps its tables: all ``decoded`` records, the ``repaired`` points, those still in ``quarantine``."""
+
+    root: str
+
+    def table(self, spark: SparkSession, name: str) -> DataFrame:
+        return spark.read.parquet(f"{self.root}/{name}")
+
+
+def repair_records(spark: SparkSession, data_dir: str) -> Repairs:
+    """Decode all records, and rejected ones again with repairs, into tables in a new folder.
+
+    Each payload is decoded once, and that of a rejected record once more.
+    """
+    out = Repairs(new_work_dir(spark, "repairs"))
+    payload = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
+    decoded = decoded_records(spark, data_dir)
+    decoded.select(*[payload if c == "payload" else c for c in decoded.columns]).write.parquet(f"{out.root}/decoded")
+    rejected = rejected_records(out.table(spark, "decoded"))
+    again = decode_payloads(rejected.select("partition", "offset", "broker_time", "key", "payload"), "payload", repair=True)
+    points = accepted_points(again).select("partition", "offset", "broker_time", "metric", "tag_entries", "timestamp", "value")
+    points.write.parquet(f"{out.root}/repaired")
+    rejected_records(again).select("partition", "offset", "broker_time", "key", "payload", "reason").write.parquet(f"{out.root}/quarantine")
+    return out
+
+
+def repair_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected 10-second statistics of the windows that repaired records belong to."""
+    repairs = repair_records(spark, data_dir)
+    return flatten(reports.repaired_windows(accepted_points(repairs.table(spark, "decoded")), repairs.table(spark, "repaired")))
