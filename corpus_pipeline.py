@@ -32,8 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with secrets replaced by marks."""
-    found = secret_scan.with_secrets(docs)
-    clean = found.withColumn("text", secret_scan.redacted(F.col("text"), F.col("secrets")))
+    clean = secret_scan.redacted(secret_scan.with_secrets(docs))
     return clean.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

@@ -93,8 +93,8 @@ def test_secrets_are_found_judged_and_redacted(spark):
     rows += [(9, f'xx password = "{live}" yy token=short', "me"), (10, None, None), (11, "", "me")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     found = secret_scan.with_secrets(docs)
-    out = {r.doc_id: r for r in found.select("doc_id", secret_scan.listed(found.secrets).alias("spans"),
-                                            secret_scan.redacted(found.text, found.secrets).alias("text")).collect()}
+    out = {r.doc_id: r for r in secret_scan.redacted(found).select(
+        "doc_id", secret_scan.listed(found.secrets).alias("spans"), "text").collect()}
     assert out[0].spans == "access:6:26" and out[0].text == "é key [example secret] end"
     assert out[9].spans == "assign:3:33,hex:15:33" and out[9].text == 'xx [secret]" yy token=short'
     assert out[10].text is None and out[11].spans == ""
