@@ -26,7 +26,7 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_stats_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the stats topic into a table of the latest revision per key."""
     table = ops.flat_stats(ops.latest_stats(_stats(spark, data_dir)))
-    path = table_store.write_version(table.repartition("metric", "tags_json"),
+    path = table_store.write_version(table.repartitionByRange("metric", "tags_json", "start_ms"),
                                      new_work_dir(spark, "stats-table"),
                                      ("metric", "tags_json", "start_ms"))
     return spark.read.parquet(path)
@@ -37,7 +37,7 @@ def upsert_point_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = ops.latest_points(_points(spark, data_dir))
     table = latest.select(F.col("metric"), ops._flat(latest)[1], "start_ms", "end_ms",
                           "value", "timestamp", "has_stats")
-    path = table_store.write_version(table.repartition("metric", "tags_json"),
+    path = table_store.write_version(table.repartitionByRange("metric", "tags_json", "start_ms"),
                                      new_work_dir(spark, "point-table"),
                                      ("metric", "tags_json", "start_ms"))
     return spark.read.parquet(path)
@@ -59,17 +59,18 @@ def stats_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.revision_history(_stats(spark, data_dir))
 
 
-def backfill_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute 10-second statistics from the archive and upsert them.
+def backfill_downsample(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Recompute 10-second statistics from the archive and upsert them into the stats table.
 
-    The stats table starts as the compacted stats topic (origin ``topic``);
-    archive windows replace or add rows (origin ``archive``).  Each upsert is
-    written as a new table version; a rerun with the same archive leaves the
-    table unchanged.
+    The table lives in ``table_dir``, by default a new folder.  If it is empty, it
+    starts as the compacted stats topic (origin ``topic``); archive windows
+    replace or add rows (origin ``archive``).  Each run writes a new version
+    of the table; with the same archive it equals the one before.
     """
-    table_dir = new_work_dir(spark, "backfill-stats")
-    existing = ops.latest_stats(_stats(spark, data_dir)).withColumn("origin", F.lit("topic"))
-    table_store.write_version(existing, table_dir)
+    table_dir = table_dir or new_work_dir(spark, "backfill-stats")
+    if table_store.current_version(spark, table_dir) is None:
+        existing = ops.latest_stats(_stats(spark, data_dir)).withColumn("origin", F.lit("topic"))
+        table_store.write_version(existing, table_dir)
     archive = window_stats(archive_points(spark, data_dir)).withColumn("origin", F.lit("archive"))
     merged = ops.upsert_window_stats(table_store.read_current(spark, table_dir), archive)
     path = table_store.write_version(merged, table_dir)

@@ -38,8 +38,11 @@ def topic_points(spark: SparkSession, data_dir: str, on_error: str = "skip") ->
 
 
 def decode_messages(spark: SparkSession, data_dir: str, on_error: str = "skip") -> DataFrame:
-    """Typed points decoded from the topic, one per accepted record."""
-    return reports.flat_points(topic_points(spark, data_dir, on_error))
+    """Write typed points decoded from the topic, one per accepted record, and return the table."""
+    points = reports.flat_points(topic_points(spark, data_dir, on_error))
+    table = new_work_dir(spark, "points")
+    points.write.parquet(table)
+    return spark.read.schema(points.schema).parquet(table)
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,20 +13,19 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+def complete_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the folders in ``parent`` whose write has ended."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(conf)
+    path = jvm.org.apache.hadoop.fs.Path(parent)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        m = re.fullmatch(r"v(\d+)", name)
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
+    folders = [status.getPath() for status in fs.listStatus(path) if status.isDirectory()]
+    return [f.getName() for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS"))]
+
+
+def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+    return sorted(int(name[1:]) for name in complete_folders(spark, table_dir) if re.fullmatch(r"v\d+", name))
 
 
 def current_version(spark: SparkSession, table_dir: str) -> int | None:

@@ -82,7 +82,7 @@ class GuardedDownsampler(LiveDownsampler):
         # Columns taken straight from a file stream change their ids in each batch,
         # and a batch can't be cached when it is sorted by one of them.
         points = points.select(F.inline(F.array(F.struct(*points.columns))))
-        return stream_point_stats(points, self.size_s, self.retention_s, self.semantics)
+        return stream_point_stats(points, self.size_s, self.retention_s, self.semantics, self.repeats)
 
     def start_decoding(self, trigger: dict | None = None) -> StreamingQuery:
         decoded = guarded_records(self.records, self.max_ahead_s, self.on_error)

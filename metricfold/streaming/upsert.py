@@ -1,45 +1,34 @@
 """Streaming consumer of the stats topic keeping the latest revision per key.
 
-The table lives in Spark's state store as one aggregation row per key
-holding the highest-offset revision seen; a revision with a lower offset
-never replaces it, whatever batch it arrives in.  Each trigger writes the
-keys it changed to ``batch_id=<n>`` (overwritten on replay); reading the
-table takes, per key, the row with the highest offset.
+Each batch is merged into a stored table by key; a revision with a lower offset
+never replaces a stored one, whatever batch it arrives in.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from metricfold.operators.downsample import flatten
 from metricfold.schemas import STATS_FIELDS
+from metricfold.sources.merged_table import MergedTable
 from metricfold.sources.rollup_topic import KEY_COLS, stats_records
 
-FIELDS = ("offset", *STATS_FIELDS)
-
 
 class StatsUpsert:
     def __init__(self, records: DataFrame, root: str, checkpoint: str):
-        self.records, self.root, self.checkpoint = records, root, checkpoint
+        self.records, self.checkpoint = records, checkpoint
+        self.merged = MergedTable(root, KEY_COLS, ["offset"])
 
-    def _write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
+        self.merged.merge(stats_records(batch).select(*KEY_COLS, "offset", *STATS_FIELDS), batch_id)
 
     def start(self, trigger: dict | None = None) -> StreamingQuery:
-        stats = stats_records(self.records)
-        latest = stats.groupBy(*KEY_COLS).agg(
-            *[F.max_by(c, "offset").alias(c) for c in STATS_FIELDS], F.max("offset").alias("offset"))
-        writer = (latest.writeStream.outputMode("update").foreachBatch(self._write)
-                  .option("checkpointLocation", self.checkpoint)
-                  .trigger(**(trigger or {"processingTime": "10 seconds"})))
-        return writer.start()
+        return (self.records.writeStream.foreachBatch(self._merge).option("checkpointLocation", self.checkpoint)
+                .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
 
     def run_available(self) -> None:
         self.start({"availableNow": True}).awaitTermination()
 
     def table(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.parquet(self.root)
-        latest = rows.groupBy(*KEY_COLS).agg(*[F.max_by(c, "offset").alias(c) for c in STATS_FIELDS])
-        return flatten(latest.select(*KEY_COLS, *STATS_FIELDS))
+        return flatten(self.merged.read(spark).select(*KEY_COLS, *STATS_FIELDS))
