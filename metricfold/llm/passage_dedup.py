@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,7 +136,7 @@ def equal_prefixes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndar
 
 
 def repeated_runs(docs: DataFrame, length: int, parts: int) -> DataFrame:
-    """(doc_id, runs) from rows (doc_id, text, class_key, counts): where runs start that an earlier document has."""
+    """(doc_id, start, n) from rows (doc_id, text, class_key, counts): ``n`` neighbouring runs that an earlier document has."""
 
     def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, max_bytes=_BLOCK):
@@ -171,18 +172,15 @@ def repeated_runs(docs: DataFrame, length: int, parts: int) -> DataFrame:
         np.minimum.at(earliest, classes, np.repeat(lowest[kept], sizes[kept]))
         begins = np.zeros(len(ids), np.int64)
         begins[kept] = np.cumsum(sizes[kept]) - sizes[kept]
-        owners = np.repeat(ids, sizes)
-        again = earliest[classes[spread(begins[first], sizes)]] < owners
-        owners, runs = owners[again], spread(starts, sizes)[again].astype(np.int32)
-        order = np.argsort(owners, kind="stable")
-        owners, runs = owners[order], runs[order]
-        cuts = np.flatnonzero(np.diff(owners, prepend=-1))
-        lists = [r.tobytes() for r in np.split(runs, cuts[1:])] if len(cuts) else []
-        return pa.table({"doc_id": pa.array(owners[cuts], pa.int64()), "runs": pa.array(lists, pa.binary())})
+        again = np.flatnonzero(earliest[classes[spread(begins[first], sizes)]] < np.repeat(ids, sizes))
+        stretch = np.repeat(np.arange(len(ids)), sizes)[again]
+        heads = np.flatnonzero((np.diff(again, prepend=-2) != 1) | (np.diff(stretch, prepend=-1) != 0))
+        return pa.table({"doc_id": ids[stretch[heads]], "start": spread(starts, sizes)[again[heads]].astype(np.int32),
+                         "n": np.diff(heads, append=len(again)).astype(np.int32)})
 
     return (docs.select("doc_id", "text", "class_key", "counts")
             .mapInArrow(scatter, "part int, ids binary, starts binary, sizes binary, bytes binary")
-            .groupBy("part").applyInArrow(compare, "doc_id long, runs binary"))
+            .groupBy("part").applyInArrow(compare, "doc_id long, start int, n int"))
 
 
 def text_key(data: np.ndarray) -> int:
@@ -215,24 +213,26 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = True) ->
     open_rows = judged.filter("counts is not null and doc_id = first_id").select("doc_id", "class_key", "counts")
     parts = max(8, (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 16_000_000)
     runs = repeated_runs(docs.join(open_rows, "doc_id"), length, parts)
-    runs = staged(runs.groupBy("doc_id").agg(F.collect_list("runs").alias("runs")), "repeated-runs")
+    runs = staged(runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs")), "repeated-runs")
     copies = judged.filter("doc_id > first_id").select("doc_id", F.col("class_key").alias("copy_key"))
     rows = docs.join(runs, "doc_id", "left").join(copies.groupBy("doc_id").agg(F.collect_set("copy_key").alias("copies")), "doc_id", "left")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches, max_bytes=_BLOCK):
             data, bounds = text_buffer(batch.column("text"))
-            out = []
-            for k, (runs, copies) in enumerate(zip(batch.column("runs").to_pylist(), batch.column("copies").to_pylist(), strict=True)):
+            out, runs = [], batch.column("runs")
+            ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(runs), 0).to_numpy(zero_copy_only=False))])
+            first, n = (runs.flatten().field(name).to_numpy().astype(np.int64) for name in ("start", "n"))
+            for k, copies in enumerate(batch.column("copies").to_pylist()):
                 own = data[bounds[k]:bounds[k + 1]]
                 gone = np.zeros(len(own) + length, np.int32)
                 if copies and len(own) >= length and text_key(own) in copies:
                     gone[[0, len(own)]] = 1, -1
-                elif runs:
-                    starts = np.frombuffer(b"".join(runs), np.int32)
-                    starts = starts[starts + length <= len(own)]
-                    np.add.at(gone, starts, 1)
-                    np.add.at(gone, starts + length, -1)
+                elif ends[k + 1] > ends[k]:
+                    starts, stops = first[ends[k]:ends[k + 1]], (first + n)[ends[k]:ends[k + 1]] + length - 1
+                    inside = starts + length <= len(own)
+                    np.add.at(gone, starts[inside], 1)
+                    np.add.at(gone, np.minimum(stops[inside], len(own)), -1)
                 gone = np.cumsum(gone)[:len(own)] > 0
                 kept = own[~gone].tobytes()
                 spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
