@@ -10,6 +10,9 @@ from metricfold.operators.downsample import flatten
 from metricfold.plans.archive import REPORT_FROM_S, REPORT_TO_S, archive_points
 from metricfold.session import new_work_dir
 
+# Values above which a series of the metric is in alert.
+ALERT_LIMITS = {"cpu.user_pct": 90, "queue.lag_s": 600, "http.server.duration_ms": 1000}
+
 
 def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' value at each full minute, held for up to five minutes."""
@@ -31,9 +34,24 @@ def rollup_by_tag(spark: SparkSession, data_dir: str, tag: str = "dc") -> DataFr
     return fleet.rollup_by_tag(finite_points(spark, data_dir), tag)
 
 
+def hourly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly totals and means of every series, each value weighed by how long it held."""
+    return flatten(fleet.held_hours(finite_rows(spark, data_dir)))
+
+
+def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each series stayed above its metric's limit for at least five minutes."""
+    return flatten(fleet.episodes_above(finite_rows(spark, data_dir), ALERT_LIMITS))
+
+
+def finite_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived rows with a valid event time and a finite value, copies included."""
+    return archive_points(spark, data_dir).where(fleet.finite(F.col("value")))
+
+
 def finite_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct archived points with a valid event time and a finite value."""
-    return resampled.distinct_points(archive_points(spark, data_dir).where(fleet.finite(F.col("value"))))
+    return resampled.distinct_points(finite_rows(spark, data_dir))
 
 
 def tiered_archive(spark: SparkSession, data_dir: str, as_of_s: int = REPORT_TO_S) -> DataFrame:

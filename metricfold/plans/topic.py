@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from metricfold.functions.records import point_record, stats_record, to_json_text
 from metricfold.functions.series import window_key_json
+from metricfold.functions.timecols import window_start_ms
 from metricfold.operators import sketches
 from metricfold.operators import topic_reports as reports
-from metricfold.operators.downsample import flatten, window_stats
+from metricfold.operators.downsample import flatten, literal_max, stat_aggs, window_stats, with_avg
+from metricfold.operators.rollups import published_differences
 from metricfold.session import new_work_dir
 from metricfold.sources.decode import accepted_points, decode_payloads, distinct_records, rejected_records
-from metricfold.sources.tables import point_messages
+from metricfold.sources.rollup_topic import latest_per_key, stats_records
+from metricfold.sources.tables import point_messages, rollup_records
 
 
 def decoded_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,3 +150,26 @@ def repair_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrected 10-second statistics of the windows that repaired records belong to."""
     repairs = repair_records(spark, data_dir)
     return flatten(reports.repaired_windows(accepted_points(repairs.table(spark, "decoded")), repairs.table(spark, "repaired")))
+
+
+def downsample_semantics_switch(spark: SparkSession, data_dir: str, size_s: int = 10) -> DataFrame:
+    """True and published forms of max and min side by side, per window of the input topic."""
+    value = F.col("value")
+    points = topic_points(spark, data_dir).withColumn("start_ms", window_start_ms(F.col("timestamp"), size_s))
+    stats = points.groupBy("metric", "tag_entries", "start_ms").agg(
+        *stat_aggs(value, reports.arrival_order()), literal_max(value).alias("max_literal"))
+    stats = with_avg(stats.withColumn("end_ms", F.col("start_ms") + size_s * 1000))
+    return flatten(stats.select("metric", "tag_entries", "start_ms", "end_ms", "count", "sum", "last", "avg",
+                                F.col("max").alias("max_intended"), "max_literal",
+                                F.col("min").alias("min_intended"), F.col("last").alias("min_literal")))
+
+
+def audit_published_stats(spark: SparkSession, data_dir: str, size_s: int = 10) -> DataFrame:
+    """Windows in which the published statistics don't follow from the input topic."""
+    value = F.col("value")
+    points = topic_points(spark, data_dir).withColumn("start_ms", window_start_ms(F.col("timestamp"), size_s))
+    recomputed = points.groupBy("metric", "tag_entries", "start_ms").agg(
+        F.count("*").alias("count"), F.sum(value).alias("sum"), literal_max(value).alias("max"), F.sum(F.abs(value)).alias("magnitude"))
+    published = stats_records(rollup_records(spark, data_dir)).withColumn("empty", F.col("value").isNull())
+    latest = latest_per_key(published, ("empty", "count", "sum", "max")).where("NOT empty")
+    return published_differences(recomputed, latest)

@@ -7,7 +7,8 @@ import statistics
 
 import pytest
 
-from metricfold.operators import resampled
+from metricfold.operators import fleet, resampled
+from metricfold.operators.downsample import flatten
 from metricfold.plans import archive, dashboards
 from tests.conftest import data_root
 from tests.plain_points import archive as points_of
@@ -95,3 +96,48 @@ def test_tiered_archive(spark, data_dir):
 def test_tiers_must_not_overlap(spark, small_dir):
     with pytest.raises(ValueError, match="cuts a window"):
         resampled.tiered_stats(archive.archive_points(spark, small_dir), TO_S + 10)
+
+
+def newest_by_time(points) -> dict[tuple, list]:
+    """Each series' points in order of time, of equal times the one that arrived last."""
+    out = {}
+    for series, own in grouped(points, lambda p: p.series).items():
+        own.sort(key=lambda p: (p.timestamp, p.order))
+        out[series] = list({p.timestamp: p for p in own}.values())
+    return out
+
+
+def test_hourly_usage(spark, data_dir):
+    want = {}
+    for series, points in newest_by_time(points_of(data_dir, finite=True)).items():
+        for k, p in enumerate(points):
+            end = min(p.timestamp + 300, points[k + 1].timestamp if k + 1 < len(points) else p.timestamp + 300)
+            for hour in range(p.timestamp // 3600, (end - 1) // 3600 + 1):
+                seconds = min(end, hour * 3600 + 3600) - max(p.timestamp, hour * 3600)
+                covered, total = want.get((*series, hour * 3600000), (0, 0.0))
+                want[*series, hour * 3600000] = covered + seconds, total + p.value * seconds
+    want = {k: (covered, total, total / covered) for k, (covered, total) in want.items()}
+    assert_rows(dashboards.hourly_usage(spark, data_dir), want, ["metric", "tags_json", "hour_ms"])
+
+
+def episodes(points_by_series: dict, limits: dict) -> dict:
+    want = {}
+    for series, points in points_by_series.items():
+        run = []
+        for p in [*points, None]:
+            above = p is not None and series[0] in limits and p.value > limits[series[0]]
+            if run and not (above and p.timestamp - run[-1].timestamp <= 300):
+                if run[-1].timestamp - run[0].timestamp >= 300:
+                    want[*series, run[0].timestamp] = (run[-1].timestamp, len(run), max(q.value for q in run))
+                run = []
+            if above:
+                run.append(p)
+    return want
+
+
+@pytest.mark.parametrize("limits", [dashboards.ALERT_LIMITS, {"http.server.duration_ms": 20, "cpu.user_pct": 30}])
+def test_alert_episodes(spark, limits):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    want = episodes(newest_by_time(points_of(data_dir, finite=True)), limits)
+    found = fleet.episodes_above(dashboards.finite_rows(spark, data_dir), limits)
+    assert_rows(flatten(found), want, ["metric", "tags_json", "start_s"])

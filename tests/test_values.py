@@ -133,3 +133,38 @@ def test_revision_trace(spark, data_dir):
             want[p.order[1:]] = (rev, *plain.stats(own[:rev]))
     trace = streams.stream_revision_trace(spark, data_dir)
     plain.assert_rows(trace.select("partition", "offset", "rev", "count", "sum", "max", "min", "last", "avg"), want, ["partition", "offset"])
+
+
+def literal_max(points) -> float:
+    return max([0.0, *[p.value for p in points if not math.isnan(p.value)]])
+
+
+def test_both_semantics(spark, data_dir):
+    want = {}
+    for key, own in plain.grouped(plain.topic(data_dir), lambda p: (*p.series, p.timestamp // 10 * 10000)).items():
+        count, total, largest, least, last, avg = plain.stats(own)
+        want[key] = (key[2] + 10000, count, total, last, avg, largest, literal_max(own), least, last)
+    plain.assert_rows(topic.downsample_semantics_switch(spark, data_dir), want, ["metric", "tags_json", "start_ms"])
+
+
+def test_audit_of_published_stats(spark, data_dir):
+    published, want = {}, {}
+    for r in sorted(records(data_dir, "rollup_records").values(), key=lambda r: r["offset"]):
+        if r["topic"] == "rollup-stats":
+            key, value = json.loads(r["key"]), None if r["value"] is None else json.loads(r["value"])
+            tags = key.get("tags")
+            tags = None if tags is None else tuple(sorted((k, v) for k, v in tags.items() if v is not None))
+            published[key.get("metric"), tags, key["window"]["startMs"]] = value
+    published = {k: (v["count"], float(v["sum"]), float(v["max"])) for k, v in published.items() if v is not None}
+    groups = plain.grouped(plain.topic(data_dir), lambda p: (*p.series, p.timestamp // 10 * 10000))
+    same = lambda a, b: a == b or (a != a and b != b)
+    for key in groups.keys() | published.keys():
+        own, out = groups.get(key), published.get(key, (None,) * 3)
+        mine = (len(own), sum(p.value for p in own), literal_max(own)) if own else (None,) * 3
+        issue = "unpublished" if key not in published else "unexplained" if own is None else None
+        if issue is None:
+            near = same(mine[1], out[1]) or abs(mine[1] - out[1]) <= 1e-9 * sum(abs(p.value) for p in own)
+            issue = None if mine[0] == out[0] and same(mine[2], out[2]) and near else "differs"
+        if issue:
+            want[key] = (issue, *[v for pair in zip(mine, out, strict=True) for v in pair])
+    plain.assert_rows(topic.audit_published_stats(spark, data_dir), want, ["metric", "tags_json", "start_ms"])
