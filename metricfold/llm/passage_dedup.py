@@ -105,13 +105,14 @@ def blind_trie_classes(tails: list[bytes]) -> list[int]:
 
 def equal_prefixes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """A class for each suffix start, the same where the next ``length`` bytes are equal."""
-    words = data.astype(np.uint64)
-    for size in (1, 2, 4):
-        words = words << np.uint64(8 * size) | _shifted(words, size)
+    text = data.tobytes()
+    # Eight bytes from each place on, read where they stand.
+    overlapping = np.ndarray(max(len(text) - 7, 0), ">u8", text, strides=1)
+    words = lambda at: overlapping[at].astype(np.uint64)
     order, group = np.arange(len(starts)), np.zeros(len(starts), np.int64)
     tied = np.arange(len(starts))  # places in order that agree with a neighbour so far
     for word in range(_SHALLOW):
-        keys = words[starts[order[tied]] + 8 * word]
+        keys = words(starts[order[tied]] + 8 * word)
         by = np.lexsort((keys, group[tied]))
         order[tied], keys = order[tied][by], keys[by]
         new = np.ones(len(tied), bool)
@@ -122,11 +123,10 @@ def equal_prefixes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndar
     rest = [*range(8 * _SHALLOW, length - 8, 8), length - 8]
     differs = np.zeros(len(tied), bool)
     for at in rest:
-        differs |= words[starts[order[tied]] + at] != words[starts[order[group[tied]]] + at]
+        differs |= words(starts[order[tied]] + at) != words(starts[order[group[tied]]] + at)
     mixed_groups = np.unique(group[tied[differs]])
     members = tied[np.isin(group[tied], mixed_groups)]
     cuts = np.flatnonzero(np.diff(group[members], prepend=-1))
-    text = data.tobytes()
     for own in np.split(members, cuts[1:]) if len(members) else []:
         at = starts[order[own]].tolist()
         group[own] = own[0] + np.array(blind_trie_classes([text[s + 8 * _SHALLOW:s + length] for s in at]))
@@ -159,15 +159,23 @@ def repeated_runs(docs: DataFrame, length: int, parts: int) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         joined = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
         ids, starts, sizes = (joined(name, np.int64) for name in ("ids", "starts", "sizes"))
-        data = joined("bytes", np.uint8)
-        places = np.cumsum(sizes + length - 1) - (sizes + length - 1)
-        # Equal stretches of text need to be sorted once.
-        text, known = data.tobytes(), {}
-        first = np.array([known.setdefault(text[a:a + n + length - 1], k) for k, (a, n) in enumerate(zip(places.tolist(), sizes.tolist(), strict=True))])
+        # Equal stretches of text need to be sorted once; only the distinct ones are kept.
+        number, first = {}, np.zeros(len(ids), np.int64)
+        kept, row = [], 0
+        for chunk in (packed.as_py() for packed in table["bytes"]):
+            at = 0
+            while at < len(chunk):
+                end = at + int(sizes[row]) + length - 1
+                first[row] = number.setdefault(chunk[at:end], row)
+                if first[row] == row:
+                    kept.append(row)
+                at, row = end, row + 1
         lowest = np.full(len(ids), np.iinfo(np.int64).max)
         np.minimum.at(lowest, first, ids)
-        kept = np.flatnonzero(first == np.arange(len(first)))
-        classes = equal_prefixes(data, spread(places[kept], sizes[kept]), length)
+        kept, data = np.array(kept, np.int64), np.frombuffer(b"".join(number), np.uint8)
+        del number
+        places = np.cumsum(sizes[kept] + length - 1) - (sizes[kept] + length - 1)
+        classes = equal_prefixes(data, spread(places, sizes[kept]), length)
         earliest = np.full(len(classes), np.iinfo(np.int64).max)
         np.minimum.at(earliest, classes, np.repeat(lowest[kept], sizes[kept]))
         begins = np.zeros(len(ids), np.int64)
