@@ -1,8 +1,10 @@
 """In how many documents each feature occurs, counted in fragments of the hash order.
 
-Every document's features are cut at the same hashes, and one task gets all
-documents' features of one fragment, packed in a few rows.  It alone can count
-them, and sends the counts back in the order in which the features came.
+The hash order is cut into fragments.  A block of documents sends each fragment
+one row with those features that fall into it, naming only the documents that have
+some, so what is sent grows with the features and not with blocks times documents.
+One task counts a fragment and sends the counts back in the order in which the
+features came.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from metricfold.llm.tables import text_blocks
 
-_FRAGMENT = 2_000_000  # features that one fragment holds on average
+_FRAGMENT = 1_000_000  # features that one fragment holds on average
 
 
 def set_key(items: np.ndarray) -> int:
@@ -26,6 +28,16 @@ def set_key(items: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(items.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def _first_equal(keys: np.ndarray) -> np.ndarray:
+    """For each key, the place at which it occurs first."""
+    _, first, number = np.unique(keys, return_index=True, return_inverse=True)
+    return first[number]
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
 def class_counts(docs: DataFrame, features: Callable[[pa.Array], tuple[list[np.ndarray], list[int]]],
                  least: Callable[[int], int], bytes_each: int) -> DataFrame:
     """(doc_id, n, class_key, counts) of every row of ``docs`` (doc_id, text).
@@ -38,65 +50,72 @@ def class_counts(docs: DataFrame, features: Callable[[pa.Array], tuple[list[np.n
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     fragments = max(8, size // bytes_each // _FRAGMENT)
-    edges = np.array([(k << 64) // fragments for k in range(1, fragments)], np.uint64)
 
     def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for batch in text_blocks(batches):
+        task = TaskContext.get().partitionId()
+        for number, batch in enumerate(text_blocks(batches)):
             sets, keys = features(batch.column("text"))
             keys = np.array(keys, np.int64)
-            cuts = np.stack([np.concatenate([[0], np.searchsorted(s, edges), [len(s)]]) for s in sets])
-            ids = batch.column("doc_id").to_pylist()
-            low = [s.astype(np.uint32) for s in sets]
-            for k in range(fragments):
-                part = np.concatenate([s[c[k]:c[k + 1]] for s, c in zip(low, cuts, strict=True)])
-                row = {"fragment": k, "block": block, "hashes": part.tobytes(), "keys": keys.tobytes(),
-                       "sizes": np.diff(cuts[:, k:k + 2]).astype(np.uint32).tobytes(), "doc_ids": [] if k else ids}
-                yield pa.record_batch({name: pa.array([v], kinds[name]) for name, v in row.items()})
-            block += 1
+            # Equal documents of a block are counted once.
+            own = np.unique(_first_equal(keys))
+            hashes = np.concatenate([sets[k] for k in own])
+            docs_of = np.repeat(own, [len(sets[k]) for k in own])
+            fragment = ((hashes >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.min_scalar_type(fragments))
+            order = np.argsort(fragment, kind="stable")
+            hashes, docs_of = hashes[order].astype(np.uint32), docs_of[order]
+            cuts = np.searchsorted(fragment[order], np.arange(fragments + 1))
+            home = (task + number) % fragments  # its row also lists the documents of the block
+            rows = []
+            for k in np.union1d(np.flatnonzero(np.diff(cuts)), home).tolist():
+                found = docs_of[cuts[k]:cuts[k + 1]]
+                heads = np.flatnonzero(np.diff(found, prepend=-1))
+                rows.append({"fragment": k, "block": (task << 32) + number, "hashes": hashes[cuts[k]:cuts[k + 1]].tobytes(),
+                             "keys": keys[found[heads]].astype(np.uint32).tobytes(),
+                             "steps": np.diff(found[heads], prepend=0).astype(np.uint32).tobytes(),
+                             "sizes": np.diff(heads, append=len(found)).astype(np.uint32).tobytes(),
+                             "doc_ids": batch.column("doc_id").to_pylist() if k == home else [],
+                             "class_keys": keys if k == home else []})
+            yield pa.RecordBatch.from_pylist(rows, kinds)
 
     def count(table: pa.Table) -> pa.Table:
-        hashes = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table["hashes"]])
-        sizes = [np.frombuffer(x.as_py(), np.uint32) for x in table["sizes"]]
-        keys = np.concatenate([np.repeat(np.frombuffer(k.as_py(), np.uint32)[::2], s)
-                               for k, s in zip(table["keys"], sizes, strict=True)])
-        both = hashes.astype(np.uint64)
-        both <<= np.uint64(32)
-        both |= keys
+        both = _joined(table["hashes"], np.uint32).astype(np.uint64) << np.uint64(32)
+        both |= np.repeat(_joined(table["keys"], np.uint32), _joined(table["sizes"], np.uint32))
         order = np.argsort(both)
-        del both
-        hashes, keys = hashes[order], keys[order]
-        new = np.ones(len(order), bool)
-        new[1:] = hashes[1:] != hashes[:-1]
-        other = new.copy()
-        other[1:] |= keys[1:] != keys[:-1]
+        both = both[order]
+        other = np.ones(len(both), bool)
+        other[1:] = both[1:] != both[:-1]
+        both >>= np.uint64(32)
+        new = np.ones(len(both), bool)
+        new[1:] = both[1:] != both[:-1]
         firsts = np.flatnonzero(new)
         classes = np.add.reduceat(other, firsts, dtype=np.int64) if len(order) else np.zeros(0, np.int64)
         counts = np.zeros(len(order), np.uint8)
         counts[order] = np.repeat(np.minimum(classes, 255).astype(np.uint8), np.diff(firsts, append=len(order)))
-        bounds = np.cumsum([0] + [int(s.sum()) for s in sizes])
-        parts = [counts[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        ends = np.cumsum([0] + [len(x.as_py()) // 4 for x in table["hashes"]])
+        parts = [counts[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
         at = table.schema.get_field_index("hashes")
-        return table.set_column(at, "counts", pa.array(parts, pa.binary())).select(
-            ["fragment", "block", "counts", "keys", "sizes", "doc_ids"])
+        return table.set_column(at, "counts", pa.array(parts, pa.binary())).drop_columns("keys")
 
     def gather(table: pa.Table) -> pa.Table:
-        rows = table.sort_by("fragment").to_pylist()
-        sizes = np.stack([np.frombuffer(r["sizes"], np.uint32) for r in rows]).astype(np.int64)
-        starts = np.cumsum(sizes, axis=1) - sizes
-        n, out = sizes.sum(axis=0), []
-        for doc in range(len(n)):
-            own = b"".join(r["counts"][a:a + m] for r, a, m in zip(rows, starts[:, doc].tolist(), sizes[:, doc].tolist(), strict=True))
-            shared = len(own) - own.count(1)
-            out.append(own if own and shared >= least(len(own)) else None)
-        keys = np.frombuffer(rows[0]["keys"], np.int64)
-        return pa.table({"doc_id": pa.array(rows[0]["doc_ids"], pa.int64()), "n": pa.array(n),
-                         "class_key": pa.array(keys), "counts": pa.array(out, pa.binary())})
-
-    kinds = {"fragment": pa.int32(), "block": pa.int64(), "hashes": pa.binary(), "keys": pa.binary(),
-             "sizes": pa.binary(), "doc_ids": pa.list_(pa.int64())}
-    common = "keys binary, sizes binary, doc_ids array<long>"
+        table = table.sort_by("fragment")
+        ids, keys = ([x for row in table[name].to_pylist() for x in row] for name in ("doc_ids", "class_keys"))
+        found = np.concatenate([np.cumsum(np.frombuffer(x.as_py(), np.uint32)) for x in table["steps"]]).astype(np.int64)
+        docs_of = np.repeat(found, _joined(table["sizes"], np.uint32))
+        counts = _joined(table["counts"], np.uint8)[np.argsort(docs_of, kind="stable")]
+        n = np.bincount(docs_of, minlength=len(ids))
+        ends, first = np.cumsum(n), _first_equal(np.array(keys, np.int64))
+        out = []
+        for end, size in zip(ends[first].tolist(), n[first].tolist(), strict=True):
+            own = counts[end - size:end].tobytes()
+            out.append(own if own and size - own.count(1) >= least(size) else None)
+        return pa.table({"doc_id": pa.array(ids, pa.int64()), "n": pa.array(n[first], pa.int64()),
+                         "class_key": pa.array(keys, pa.int64()), "counts": pa.array(out, pa.binary())})
+
+    longs = pa.list_(pa.int64())
+    kinds = pa.schema([("fragment", pa.int32()), ("block", pa.int64()), ("hashes", pa.binary()), ("keys", pa.binary()),
+                       ("steps", pa.binary()), ("sizes", pa.binary()), ("doc_ids", longs), ("class_keys", longs)])
+    common = "steps binary, sizes binary, doc_ids array<long>, class_keys array<long>"
     return (docs.select("doc_id", "text")
-            .mapInArrow(scatter, f"fragment int, block long, hashes binary, {common}")
+            .mapInArrow(scatter, f"fragment int, block long, hashes binary, keys binary, {common}")
             .groupBy("fragment").applyInArrow(count, f"fragment int, block long, counts binary, {common}")
             .groupBy("block").applyInArrow(gather, "doc_id long, n long, class_key long, counts binary"))
