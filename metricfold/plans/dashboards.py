@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricfold.operators import fleet, resampled
+from metricfold.operators import comparisons, fleet, resampled
 from metricfold.operators.downsample import flatten
 from metricfold.plans.archive import REPORT_FROM_S, REPORT_TO_S, archive_points
 from metricfold.session import new_work_dir
@@ -13,6 +13,8 @@ from metricfold.session import new_work_dir
 # Values above which a series of the metric is in alert.
 ALERT_LIMITS = {"cpu.user_pct": 90, "queue.lag_s": 600, "http.server.duration_ms": 1000}
 
+ROLLOUT_S = 1780286400  # when the release that rollout_impact looks at went out
+
 
 def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' value at each full minute, held for up to five minutes."""
@@ -65,3 +67,22 @@ def tiered_archive(spark: SparkSession, data_dir: str, as_of_s: int = REPORT_TO_
     path = new_work_dir(spark, "tiered-archive")
     stats.write.partitionBy("resolution_s").parquet(path)
     return spark.read.schema(stats.schema).parquet(path).select(stats.columns)
+
+
+def rollout_impact(spark: SparkSession, data_dir: str, change_s: int = ROLLOUT_S, span_s: int = 7200) -> DataFrame:
+    """How far the values of each series shifted in the two hours after a release."""
+    return flatten(comparisons.value_shifts(finite_points(spark, data_dir), change_s, span_s))
+
+
+def host_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely every two series of a host move together."""
+    return comparisons.host_correlations(finite_points(spark, data_dir))
+
+
+def unify_split_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a table that maps series split by spelling to their main series, and return it."""
+    points = resampled.distinct_points(archive_points(spark, data_dir, valid_only=False))
+    path = new_work_dir(spark, "main-series")
+    mapping = comparisons.split_series(points)
+    mapping.write.parquet(path)
+    return spark.read.schema(mapping.schema).parquet(path)
