@@ -157,3 +157,13 @@ def test_tokens_survive_packing_files_and_counts(spark, docs):
     counts = token_counts.count_tokens(docs, BYTE_LEVEL).collect()
     assert sorted(r.n_tokens for r in counts) == sorted(len(t) for _, t in true)
     assert all(sum(r.section_tokens) == r.n_tokens for r in counts)
+
+
+def test_texts_without_features(spark):
+    rows = [(1, None), (2, ""), (None, " "), (2, "")]
+    for size in (0, len(rows)):
+        docs = spark.createDataFrame(rows[:size], "doc_id long, text string")
+        found = [(r.doc_id, r.n_shingles, r.component_id) for r in jaccard_join.join_similar(docs).collect()]
+        assert sorted(found, key=str) == sorted([(k, 0, k) for k, _ in rows[:size]], key=str)
+        left = passage_dedup.remove_repeats(docs).collect()
+        assert sorted((r.n_bytes, r.n_removed) for r in left) == sorted((len(t or ""), 0) for _, t in rows[:size])
