@@ -34,16 +34,24 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that the mix takes of every document, with its source's size and target."""
+    """Words that the mix takes of every document, with its source's size and target and its places in the mix.
+
+    A document is taken twice at most: ``shard`` and ``shard_order`` say where it
+    comes first, ``last_shard`` and ``last_order`` where it comes last.  They are
+    null if it isn't taken; repeated rows share them.
+    """
     sized = staged(documents(spark, data_dir).select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "sizes")
     taken = staged(mixing.take_words(sized), "quotas")
-    mixed = mixing.mix_sources(taken).groupBy("doc_id", "source", "size").agg(F.sum("words").alias("_words"))
+    place = F.struct("shard", "shard_order")
+    mixed = (mixing.mix_sources(taken).groupBy("doc_id", "source", "size")
+             .agg(F.sum("words").alias("_words"), F.min(place).alias("_first"), F.max(place).alias("_last")))
     repeats = taken.groupBy("doc_id", "source", "size", "source_size", "target").agg(F.count("*").alias("_rows"))
     mixed = mixed.withColumnsRenamed({"doc_id": "_doc_id", "source": "_source", "size": "_size"})
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("doc_id", "source", "size")]
     words = F.coalesce("_words", F.lit(0))
     return (repeats.join(mixed, same[0] & same[1] & same[2], "left")
             .select("doc_id", "size", "source_size", "target", (words / F.col("_rows")).cast("long").alias("taken"),
+                    "_first.shard", "_first.shard_order", F.col("_last.shard").alias("last_shard"), F.col("_last.shard_order").alias("last_order"),
                     F.explode(F.sequence(F.lit(1), "_rows")).alias("row")).drop("row"))
 
 

@@ -93,34 +93,46 @@ def take_words(sized: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
 def split_quotas(blocks: DataFrame, shards: int, seed: int = 17) -> DataFrame:
     """(shard, source_no, quota): the blocks of each source that each shard gets.
 
-    ``blocks`` has one row per source with ``source_no`` and ``quota``.  At a
-    node, blocks go left one after the other with the probability open places /
-    blocks left, which draws the sources' counts from the multivariate
-    hypergeometric distribution.
+    ``blocks`` has one row per source with ``source_no`` and ``quota``.  A node
+    fills the places of its left half from one source after the other.  How many
+    a source gets follows the hypergeometric distribution given what is left,
+    so together the counts are multivariate hypergeometric.
+
+    A count is drawn among all values within eight standard deviations of the
+    mean, by the ratios of neighbouring probabilities; the work for a source thus
+    grows with the root of its quota.  From 1,024 nodes on, a level is spread over tasks.
     """
-    root = blocks.agg(F.array_sort(F.collect_list(F.struct("source_no", "quota"))).alias("quotas"))
+    root = blocks.filter("quota > 0").agg(F.array_sort(F.collect_list(F.struct("source_no", "quota"))).alias("quotas"))
     nodes = root.select(F.lit(0).cast("long").alias("first"), F.lit(shards).cast("long").alias("leaves"), "quotas")
     total = "aggregate(quotas, 0L, (s, q) -> s + q.quota)"
+    # s.rest blocks are left, q.quota of them this source's, for s.open places.
+    mean = "(s.open * q.quota / s.rest)"
+    reach = f"(8 + 8 * sqrt({mean} * (1 - q.quota / s.rest) * (1 - s.open / s.rest)))"
+    least = f"greatest(0L, s.open + q.quota - s.rest, cast(floor({mean} - {reach}) as bigint))"
+    most = f"least(s.open, q.quota, cast(ceil({mean} + {reach}) as bigint))"
+    ratio = "(q.quota - k + 1D) * (s.open - k + 1D) / (k * (s.rest - q.quota - s.open + k + 0D))"
+    chance = f"pmod(xxhash64({seed}L, first, leaves, q.source_no, k), 1000000007L) / 1000000007D"
+    count = f"""
+      aggregate(sequence({least}, {most}), named_struct('weight', 0D, 'sum', 0D, 'n', 0L),
+        (t, k) -> transform(array(if(t.sum = 0, 1D, t.weight * {ratio})), w -> named_struct(
+          'weight', w, 'sum', t.sum + w, 'n', if({chance} * (t.sum + w) < w, k, t.n)))[0],
+        t -> t.n)"""
     draw = f"""
       aggregate(quotas,
-        named_struct('open', {total} * (leaves div 2) div leaves, 'rest', {total},
-                     'left', cast(array() as array<bigint>)),
-        (s, q) -> aggregate(
-          if(q.quota > 0, sequence(1L, q.quota), cast(array() as array<bigint>)),
-          named_struct('open', s.open, 'rest', s.rest, 'left', s.left, 'n', 0L),
-          (t, k) -> if(pmod(xxhash64({seed}L, first, leaves, q.source_no, k), 1000000007L) / 1000000007D < t.open / t.rest,
-            named_struct('open', t.open - 1L, 'rest', t.rest - 1L, 'left', t.left, 'n', t.n + 1L),
-            named_struct('open', t.open, 'rest', t.rest - 1L, 'left', t.left, 'n', t.n)),
-          t -> named_struct('open', t.open, 'rest', t.rest, 'left', array_append(t.left, t.n))),
+        named_struct('open', {total} * (leaves div 2) div leaves, 'rest', {total}, 'left', cast(array() as array<bigint>)),
+        (s, q) -> transform(array({count}), n -> named_struct(
+          'open', s.open - n, 'rest', s.rest - q.quota, 'left', array_append(s.left, n)))[0],
         s -> s.left)"""
-    for _ in range((shards - 1).bit_length()):
+    for level in range((shards - 1).bit_length()):
+        if level == 10:
+            nodes = nodes.repartition("first")
         halves = nodes.withColumn("left", F.expr(f"if(leaves > 1, {draw}, null)"))
         nodes = halves.select(F.explode(F.expr("""
           if(leaves = 1, array(named_struct('first', first, 'leaves', leaves, 'quotas', quotas)), array(
-            named_struct('first', first, 'leaves', leaves div 2, 'quotas',
-              transform(quotas, (q, i) -> named_struct('source_no', q.source_no, 'quota', left[i]))),
-            named_struct('first', first + leaves div 2, 'leaves', leaves - leaves div 2, 'quotas',
-              transform(quotas, (q, i) -> named_struct('source_no', q.source_no, 'quota', q.quota - left[i])))))
+            named_struct('first', first, 'leaves', leaves div 2, 'quotas', filter(
+              transform(quotas, (q, i) -> named_struct('source_no', q.source_no, 'quota', left[i])), q -> q.quota > 0)),
+            named_struct('first', first + leaves div 2, 'leaves', leaves - leaves div 2, 'quotas', filter(
+              transform(quotas, (q, i) -> named_struct('source_no', q.source_no, 'quota', q.quota - left[i])), q -> q.quota > 0))))
         """)).alias("node")).select("node.*")
     return nodes.select(F.col("first").alias("shard"), F.inline("quotas"))
 

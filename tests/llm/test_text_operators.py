@@ -86,6 +86,27 @@ def test_mix_meets_its_targets(docs):
     assert sorted(map(str, again)) == sorted(map(str, mixed))
 
 
+def test_shards_get_random_shares_of_exact_quotas(spark):
+    quotas = {1: 6400, 2: 3199, 3: 1, 4: 0}
+    blocks = spark.createDataFrame([*quotas.items()], "source_no long, quota long")
+    shares = mixing.split_quotas(blocks, 150).collect()
+    assert all(sum(r.quota for r in shares if r.source_no == no) == quota for no, quota in quotas.items())
+    counts = np.zeros((150, 5))
+    for r in shares:
+        counts[r.shard, r.source_no] = r.quota
+    assert set(counts.sum(axis=1)) <= {63, 64, 65}
+    # Drawn without replacement, a source's count has the variance n p (1 - p) (N - n) / (N - 1).
+    expected = 64 * 2 / 3 * 1 / 3 * (9600 - 64) / 9599
+    assert 0.7 * expected < counts[:, 1].var() < 1.3 * expected
+
+
+def test_huge_quotas_are_split_at_once(spark):
+    blocks = spark.createDataFrame([(1, 2 * 10 ** 8), (2, 10 ** 8)], "source_no long, quota long")
+    halves = mixing.split_quotas(blocks, 2).filter("source_no = 1").collect()
+    assert sum(r.quota for r in halves) == 2 * 10 ** 8
+    assert 0 < abs(halves[0].quota - 10 ** 8) < 5 * (3 * 10 ** 8 / 18) ** 0.5 + 1
+
+
 def test_secrets_are_found_judged_and_redacted(spark):
     # Invented credentials.
     example, live = "AKIA" + "EXAMPLE0" * 2, "b7db7aa4a5fcc78305"
