@@ -52,9 +52,9 @@ def shingle_sets(texts: pa.Array, words: int = 5) -> list[np.ndarray]:
     """
     hashes, bounds = word_hashes(texts)
     counts = np.diff(bounds)
-    runs = np.full(len(hashes), np.uint64(words))
+    runs = np.full(max(0, len(hashes) - words + 1), np.uint64(words))
     for k in range(words):
-        runs[:len(hashes) - k] = (runs[:len(hashes) - k] + hashes[k:]) * _STEP
+        runs = (runs + hashes[k:k + len(runs)]) * _STEP
     runs = mixed(runs)
     sets = []
     for a, n in zip(bounds[:-1], counts, strict=True):
