@@ -19,7 +19,7 @@ from metricfold.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that a classifier trained on the labelled ones doesn't reject."""
     network = toxicity.fit_on_labels(docs, read_table(spark, data_dir, "labels"))
-    return toxicity.score_texts(docs, network).filter("predicted = 0").select(docs.columns)
+    return toxicity.score_texts(docs, network, ("_score", "_toxic")).filter("_toxic = 0").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,7 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with secrets replaced by marks."""
-    clean = secret_scan.redacted(secret_scan.with_secrets(docs))
+    found = secret_scan.with_secrets(docs.withColumnRenamed("secrets", "_own_secrets"))
+    clean = secret_scan.redacted(found).drop("secrets").withColumnRenamed("_own_secrets", "secrets")
     return clean.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

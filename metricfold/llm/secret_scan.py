@@ -101,10 +101,10 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
 def with_secrets(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with ``secrets`` from :func:`find_secrets`, an empty list where there are none.
 
-    A text is only shuffled if it is used afterwards; rows are matched by its hash.
+    A column of that name is replaced.  A text is only shuffled if it is used afterwards; rows are matched by its hash.
     """
-    found = find_secrets(docs, **options).withColumnsRenamed({"doc_id": "_doc_id", "secrets": "_secrets"})
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_key") == F.col("text_key"))
+    found = find_secrets(docs, **options).withColumnsRenamed({"doc_id": "_doc_id", "text_key": "_text_key", "secrets": "_secrets"})
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_key") == F.col("_text_key"))
     joined = docs.withColumn("_key", F.xxhash64("text")).join(found, same, "left")
     return joined.select(*[docs[c] for c in docs.columns if c != "secrets"], F.coalesce("_secrets", F.array()).alias("secrets"))
 

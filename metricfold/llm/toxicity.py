@@ -274,19 +274,19 @@ def set_thresholds(network: TextNetwork, docs: DataFrame, known: DataFrame, fitt
         network.shift = np.log(CUT / (1 - CUT)) - cuts
 
 
-def score_texts(docs: DataFrame, network: TextNetwork) -> DataFrame:
-    """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 if toxic), replacing columns of those names.
+def score_texts(docs: DataFrame, network: TextNetwork, names: tuple[str, str] = ("score", "predicted")) -> DataFrame:
+    """``docs`` with a score (0 to 1) and the prediction (1 if toxic), replacing columns of those ``names``.
 
     Null and empty texts are scored like a text of no words.
     """
-    docs = docs.drop("score", "predicted")
+    docs = docs.drop(*names)
     shared = docs.sparkSession.sparkContext.broadcast(network)  # of a fixed size
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
             values = shared.value.scores(batch.column("text"))
             yield pa.record_batch([*batch.columns, pa.array(values), pa.array((values >= CUT).astype(np.int32))],
-                                  [*batch.schema.names, "score", "predicted"])
+                                  [*batch.schema.names, *names])
 
-    schema = StructType([*docs.schema.fields, StructField("score", DoubleType()), StructField("predicted", IntegerType())])
+    schema = StructType([*docs.schema.fields, StructField(names[0], DoubleType()), StructField(names[1], IntegerType())])
     return docs.mapInArrow(score, schema)
