@@ -23,6 +23,29 @@ def test_near_vectors_link(spark):
     assert all(got[k].n_links == 0 and got[k].kept for k in (200, 201, 202, 203))
 
 
+def test_split_trees_find_the_links(spark):
+    # Scattered pairs, a dense group that no direction splits, and a label with few vectors.
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(1500, 32))
+    points = np.concatenate([points, points[:700] + 0.08 * rng.normal(size=(700, 32)), points[3] + 0.1 * rng.normal(size=(400, 32))])
+    labels = np.where(np.arange(len(points)) % 20 == 0, 1, 0)
+    rows = [(k, p.tolist(), int(label)) for k, (p, label) in enumerate(zip(points, labels, strict=True))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.98) & (labels[:, None] == labels)
+    want = near.sum(axis=1) - 1
+    got = np.array([r.n_links for r in vector_dedup.link_vectors(table, leaf_size=150, sample=100).orderBy("vec_id").collect()])
+    assert (got <= want).all() and got.sum() >= 0.95 * want.sum() and want.max() > 150
+
+
+def test_ids_may_repeat_with_other_vectors(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [1.0, 0.01], 0), (2, [1.0, 0.01], 0), (3, [1.0], 0)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = sorted((r.vec_id, r.n_links, r.component_id) for r in vector_dedup.link_vectors(table).collect())
+    assert got == [(1, 0, 1), (1, 2, 1), (2, 2, 1), (2, 2, 1), (3, 0, 3)]
+    assert vector_dedup.link_vectors(table.limit(0)).collect() == []
+
+
 def test_search_is_exact(spark):
     rng = np.random.default_rng(3)
     points = rng.integers(-50, 50, (300, 16))
