@@ -58,3 +58,17 @@ def test_search_is_exact(spark):
         order = [int(k) for k in np.lexsort((np.arange(300), -scores)) if k != q][:5]
         want += [(q, r, k, int(scores[k])) for r, k in enumerate(order, 1)]
     assert sorted(map(tuple, got)) == want
+
+
+def test_search_stops_on_proof_and_stays_exact():
+    rng = np.random.default_rng(6)
+    points = np.repeat(rng.integers(-100, 100, (40, 16)), 10, axis=0) + rng.integers(-2, 3, (400, 16))
+    points[7], ids = 0, np.arange(400)
+    postings, lengths = vector_search.posting_segments(points)
+    assert len(postings) == np.count_nonzero(points) == lengths.sum()
+    want = []
+    for q in range(0, 400, 7):
+        scores = points @ points[q]
+        want += [(q, int(k), int(scores[k])) for k in [k for k in np.lexsort((ids, -scores)) if k != q][:5]]
+    asked = ids[::7]
+    assert list(vector_search.search_block(points[asked], asked, points, ids, postings, lengths, 5)) == want
