@@ -17,7 +17,7 @@ from metricfold.operators import archive_reports as reports
 from metricfold.operators import sketches
 from metricfold.operators.downsample import flatten, literal_max, series_stats, window_stats
 from metricfold.operators.running import DEFAULT_CHUNK_WIDTH, range_chunk, running_aggregates
-from metricfold.sources.tables import point_archive
+from metricfold.sources.tables import point_archive, spread
 
 # Reporting range used by the coverage, gap and state-size reports:
 # 2026-06-01 00:00 to 08:00 UTC, in epoch seconds.
@@ -113,7 +113,7 @@ def event_time_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's canonical series identity as compact JSON."""
     df = archive_points(spark, data_dir, valid_only=False).select("seq", "metric", "tag_entries")
-    df = df.dropDuplicates(["seq"])
+    df = spread(df, "seq").dropDuplicates(["seq"])
     return df.select("seq", "metric", series_json(F.col("metric"), F.col("tag_entries")).alias("series_json"))
 
 

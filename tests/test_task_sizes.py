@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from metricfold.plans import topic
+from metricfold.plans import archive, topic
 
 FILES = 24  # read in more tasks than the session's shuffle partitions
 
@@ -29,6 +29,7 @@ def many_files(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job", [
     topic.topic_points,
+    archive.series_keys,
 ])
 def test_points_are_dealt_to_as_many_tasks_as_read_them(spark, many_files, job):
     with contextlib.redirect_stdout(io.StringIO()) as plan:
