@@ -16,6 +16,7 @@ from metricfold.functions.series import tags_json
 from metricfold.functions.timecols import valid_time, window_start_ms
 from metricfold.operators.running import DEFAULT_CHUNK_WIDTH, range_chunk, running_aggregates
 from metricfold.schemas import DEFAULT_RETENTION_SECONDS, DEFAULT_WINDOW_SECONDS
+from metricfold.sources.tables import spread
 
 
 def _series() -> F.Column:
@@ -162,13 +163,18 @@ def late_points(points: DataFrame, retention_s: int = DEFAULT_RETENTION_SECONDS,
 
 
 def tag_key_inventory(points: DataFrame) -> DataFrame:
-    """Per metric and tag key: series, distinct values and points carrying it."""
-    entries = points.select("metric", "tag_entries", "seq",
-                            F.explode("tag_entries").alias("e"))
+    """Per metric and tag key: series, distinct values and points carrying it.
+
+    A point belongs to one series, so points are counted once per series, and
+    only series are taken apart into their tags.
+    """
+    distinct = spread(points.select("metric", "tag_entries", "seq"), "seq").distinct()
+    series = distinct.groupBy("metric", "tag_entries").agg(F.count(F.lit(1)).alias("points"))
+    entries = series.select("metric", "points", F.explode("tag_entries").alias("e"))
     out = entries.groupBy("metric", F.col("e.key").alias("tag_key")).agg(
-        F.countDistinct(F.struct("metric", "tag_entries")).alias("series"),
+        F.count(F.lit(1)).alias("series"),
         F.countDistinct(F.col("e.value")).alias("distinct_values"),
-        F.countDistinct("seq").alias("points"))
+        F.sum("points").alias("points"))
     return out.select("metric", "tag_key", "series", "distinct_values", "points")
 
 

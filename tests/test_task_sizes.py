@@ -30,6 +30,7 @@ def many_files(spark, tmp_path_factory):
 @pytest.mark.parametrize("job", [
     topic.topic_points,
     archive.series_keys,
+    archive.tag_key_inventory,
 ])
 def test_points_are_dealt_to_as_many_tasks_as_read_them(spark, many_files, job):
     with contextlib.redirect_stdout(io.StringIO()) as plan:
