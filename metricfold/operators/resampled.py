@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from metricfold.functions.timecols import window_start_s
 from metricfold.operators.downsample import stat_aggs, with_avg
+from metricfold.sources.tables import spread
 
 SERIES = ("metric", "tag_entries")
 
@@ -22,10 +23,10 @@ SERIES = ("metric", "tag_entries")
 def distinct_points(points: DataFrame) -> DataFrame:
     """Archived points with copies of a row counted once.
 
-    All columns are grouping keys, so that the work is a hash aggregation and no
-    single series or time is a bottleneck.
+    All columns are grouping keys, so that the work is a hash aggregation.  Points
+    are dealt by ``seq``, so no single series or time is a bottleneck.
     """
-    return points.select(*SERIES, "timestamp", "seq", "value").distinct()
+    return spread(points.select(*SERIES, "timestamp", "seq", "value"), "seq").distinct()
 
 
 def newest(timestamp: Column, seq: Column) -> Column:

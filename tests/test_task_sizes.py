@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from metricfold.operators import resampled
 from metricfold.plans import archive, topic
 
 FILES = 24  # read in more tasks than the session's shuffle partitions
@@ -31,6 +32,7 @@ def many_files(spark, tmp_path_factory):
     topic.topic_points,
     archive.series_keys,
     archive.tag_key_inventory,
+    lambda spark, data_dir: resampled.distinct_points(archive.archive_points(spark, data_dir, valid_only=False)),
 ])
 def test_points_are_dealt_to_as_many_tasks_as_read_them(spark, many_files, job):
     with contextlib.redirect_stdout(io.StringIO()) as plan:
