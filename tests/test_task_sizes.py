@@ -33,6 +33,7 @@ def many_files(spark, tmp_path_factory):
     archive.series_keys,
     archive.tag_key_inventory,
     lambda spark, data_dir: resampled.distinct_points(archive.archive_points(spark, data_dir, valid_only=False)),
+    lambda spark, data_dir: resampled.distinct_points(archive.archive_points(spark, data_dir)),
 ])
 def test_points_are_dealt_to_as_many_tasks_as_read_them(spark, many_files, job):
     with contextlib.redirect_stdout(io.StringIO()) as plan:
