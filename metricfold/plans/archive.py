@@ -120,7 +120,7 @@ def series_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def windowed_keys(spark: SparkSession, data_dir: str, size_s: int = 10) -> DataFrame:
     """Each point's upsert key of both outputs: series plus window bounds."""
     df = archive_points(spark, data_dir).select("seq", "metric", "tag_entries", "timestamp")
-    df = df.dropDuplicates(["seq"]).withColumn("start_ms", window_start_ms(F.col("timestamp"), size_s))
+    df = spread(df, "seq").dropDuplicates(["seq"]).withColumn("start_ms", window_start_ms(F.col("timestamp"), size_s))
     df = df.withColumn("end_ms", F.col("start_ms") + size_s * 1000)
     return df.select("seq", "start_ms", "end_ms",
                      window_key_json(F.col("metric"), F.col("tag_entries"),
