@@ -30,7 +30,8 @@ def _flat_series(df: DataFrame) -> list[F.Column]:
 def series_catalog(points: DataFrame) -> DataFrame:
     """One row per series: rows, distinct points, valid time range, bad-time rows."""
     ok = valid_time(F.col("timestamp"))
-    per_seq = points.groupBy("metric", "tag_entries", "seq").agg(
+    rows = spread(points.select("metric", "tag_entries", "seq", "timestamp"), "seq")
+    per_seq = rows.groupBy("metric", "tag_entries", "seq").agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.when(ok, F.col("timestamp"))).alias("lo"),
         F.max(F.when(ok, F.col("timestamp"))).alias("hi"),

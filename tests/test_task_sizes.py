@@ -33,6 +33,7 @@ def many_files(spark, tmp_path_factory):
     archive.series_keys,
     archive.windowed_keys,
     archive.tag_key_inventory,
+    archive.series_catalog,
     lambda spark, data_dir: resampled.distinct_points(archive.archive_points(spark, data_dir, valid_only=False)),
     lambda spark, data_dir: resampled.distinct_points(archive.archive_points(spark, data_dir)),
 ])
