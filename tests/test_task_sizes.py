@@ -30,6 +30,7 @@ def many_files(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("job", [
     topic.topic_points,
+    topic.audit_published_stats,
     archive.series_keys,
     archive.windowed_keys,
     archive.tag_key_inventory,
