@@ -23,3 +23,13 @@ def test_short_texts_need_no_pairs():
     for ids, last in (([], []), ([5], [True]), ([5, 6], [True, True])):
         symbols, _, pairs = token_files.build_grammar(np.array(ids, np.uint32), np.array(last, bool), 1000)
         assert symbols.tolist() == ids and not len(pairs)
+
+
+def test_places_of_rare_pairs_are_counted_once(monkeypatch):
+    rng = np.random.default_rng(7)
+    ids = np.concatenate([np.append([1, 2, 3, 4], rng.integers(10, 60_000, 400)) for _ in range(100)]).astype(np.uint32)
+    counted, sort = [], np.sort
+    monkeypatch.setattr(np, "sort", lambda codes: (counted.append(len(codes)), sort(codes))[1])
+    pairs = token_files.build_grammar(ids, np.zeros(len(ids), bool), 60_000)[2]
+    assert len(pairs) and counted[0] == len(ids) - 1
+    assert len(counted) > 1 and max(counted[1:]) < len(ids) // 50
