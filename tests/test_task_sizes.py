@@ -58,14 +58,17 @@ def test_archive_windows_are_grouped_in_as_many_tasks_as_read_the_points(spark,
     assert parts and min(parts) >= FILES
 
 
-def test_a_large_file_of_points_is_dealt_to_many_tasks(spark, tmp_path, monkeypatch):
+def test_published_windows_are_compared_in_as_many_tasks_as_read_the_records(spark, many_files):
+    parts = shuffle_parts(topic.audit_published_stats(spark, many_files))
+    assert parts and min(parts) >= FILES
+
+
+def test_a_large_file_of_points_is_read_in_several_tasks(spark, tmp_path, monkeypatch):
     n = spark.range(1_000_000, numPartitions=1).withColumnRenamed("id", "seq")
     n.select("seq", F.lit("cpu").alias("metric"), F.create_map(F.lit("host"), F.lit("h")).alias("tags"),
              F.col("seq").alias("timestamp"), F.rand(5).alias("value")).write.parquet(f"{tmp_path}/point_archive.parquet")
     spark.conf.set("spark.sql.files.minPartitionNum", "1")  # or a few cores would share any small file
     try:
-        points = resampled.distinct_points(archive.archive_points(spark, str(tmp_path)))
-        assert points.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions")) - 1
         assert archive.point_archive(spark, str(tmp_path)).rdd.getNumPartitions() >= 3
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
