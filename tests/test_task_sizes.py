@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from metricfold.operators import resampled
 from metricfold.plans import archive, topic
+from metricfold.sources import rollup_topic, tables
 
 FILES = 24  # read in more tasks than the session's shuffle partitions
 
@@ -31,6 +32,7 @@ def many_files(spark, tmp_path_factory):
 @pytest.mark.parametrize("job", [
     topic.topic_points,
     topic.audit_published_stats,
+    lambda spark, data_dir: rollup_topic.latest_per_key(rollup_topic.stats_records(tables.rollup_records(spark, data_dir)), ["count"]),
     archive.series_keys,
     archive.windowed_keys,
     archive.tag_key_inventory,
