@@ -85,3 +85,12 @@ def test_whole_table_matches_reference(spark, folder):
             json.loads(row.tags_json, object_pairs_hook=lambda p: p))
         assert (row.metric, got_tags, row.timestamp) == (metric, tags, ts), key
         assert ref.same_value(row.value, value), key
+
+
+def test_decoded_rows_hold_no_parsed_json(spark):
+    """Parsed payloads are several times larger than their text; rows leave them behind once decoded."""
+    records = spark.createDataFrame([(b'{"metric":"m","tags":{"a: 1":"x","b":"y"}}',)], "value binary")
+    decoded = decode_payloads(records)
+    assert decoded.select("metric", "tag_entries").collect() == [("m", [("a: 1", "x"), ("b", "y")])]
+    generated = decoded._jdf.queryExecution().optimizedPlan()
+    assert "variant" not in generated.children().head().schema().simpleString()
